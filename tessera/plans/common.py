@@ -62,7 +62,7 @@ areas_ok AS (
                              OR NOT isfinite(v.x) OR NOT isfinite(v.y))) = 0
     AND ring[1].x = ring[len(ring)].x AND ring[1].y = ring[len(ring)].y),
 edges AS (
-  SELECT area_id, i, ring[i].x AS ax, ring[i].y AS ay, ring[i + 1].x AS bx, ring[i + 1].y AS by
+  SELECT area_id, i, ring[i].x AS e_ax, ring[i].y AS e_ay, ring[i + 1].x AS e_bx, ring[i + 1].y AS e_by
   FROM areas_ok, range(1, len(ring)) t(i))"""
 
 

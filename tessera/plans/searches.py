@@ -127,18 +127,18 @@ the_area AS (SELECT area_id FROM areas_ok ORDER BY len(ring) DESC, area_id LIMIT
 e AS (SELECT edges.* FROM edges JOIN the_area USING (area_id)),
 crossing AS (
   SELECT p.point_id, p.x, p.y,
-         sum(CASE WHEN ((e.ay > p.y) <> (e.by > p.y))
-                   AND p.x < (e.bx - e.ax) * (p.y - e.ay) / (e.by - e.ay) + e.ax THEN 1 ELSE 0 END) AS crossings,
-         bool_or((e.bx - e.ax) * (p.y - e.ay) - (e.by - e.ay) * (p.x - e.ax) = 0
-                 AND p.x BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
-                 AND p.y BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by)) AS on_edge,
+         sum(CASE WHEN ((e.e_ay > p.y) <> (e.e_by > p.y))
+                   AND p.x < (e.e_bx - e.e_ax) * (p.y - e.e_ay) / (e.e_by - e.e_ay) + e.e_ax THEN 1 ELSE 0 END) AS crossings,
+         bool_or((e.e_bx - e.e_ax) * (p.y - e.e_ay) - (e.e_by - e.e_ay) * (p.x - e.e_ax) = 0
+                 AND p.x BETWEEN least(e.e_ax, e.e_bx) AND greatest(e.e_ax, e.e_bx)
+                 AND p.y BETWEEN least(e.e_ay, e.e_by) AND greatest(e.e_ay, e.e_by)) AS on_edge,
          min(sqrt(
-           (p.x - (e.ax + t.t * (e.bx - e.ax))) * (p.x - (e.ax + t.t * (e.bx - e.ax)))
-         + (p.y - (e.ay + t.t * (e.by - e.ay))) * (p.y - (e.ay + t.t * (e.by - e.ay))))) AS edge_dist
+           (p.x - (e.e_ax + t.t * (e.e_bx - e.e_ax))) * (p.x - (e.e_ax + t.t * (e.e_bx - e.e_ax)))
+         + (p.y - (e.e_ay + t.t * (e.e_by - e.e_ay))) * (p.y - (e.e_ay + t.t * (e.e_by - e.e_ay))))) AS edge_dist
   FROM points p CROSS JOIN e,
-       LATERAL (SELECT CASE WHEN (e.bx - e.ax) * (e.bx - e.ax) + (e.by - e.ay) * (e.by - e.ay) > 0
-                 THEN least(1.0, greatest(0.0, ((p.x - e.ax) * (e.bx - e.ax) + (p.y - e.ay) * (e.by - e.ay))
-                      / ((e.bx - e.ax) * (e.bx - e.ax) + (e.by - e.ay) * (e.by - e.ay))))
+       LATERAL (SELECT CASE WHEN (e.e_bx - e.e_ax) * (e.e_bx - e.e_ax) + (e.e_by - e.e_ay) * (e.e_by - e.e_ay) > 0
+                 THEN least(1.0, greatest(0.0, ((p.x - e.e_ax) * (e.e_bx - e.e_ax) + (p.y - e.e_ay) * (e.e_by - e.e_ay))
+                      / ((e.e_bx - e.e_ax) * (e.e_bx - e.e_ax) + (e.e_by - e.e_ay) * (e.e_by - e.e_ay))))
                  ELSE 0.0 END AS t) t
   GROUP BY p.point_id, p.x, p.y)"""
 
