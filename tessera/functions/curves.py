@@ -46,7 +46,7 @@ def hilbert_key(gx: Column, gy: Column, order: int) -> Column:
                     F.lit(0).cast("long").alias("d"))
 
     def step(acc: Column, i: Column) -> Column:
-        s = F.shiftleft(F.lit(1).cast("long"), i)
+        s = F.pow(F.lit(2.0), i).cast("long")
         rx = F.when(acc["x"].bitwiseAND(s) > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
         ry = F.when(acc["y"].bitwiseAND(s) > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
         d = acc["d"] + s * s * (rx * 3).bitwiseXOR(ry)

@@ -8,6 +8,8 @@ of executors, unlike a local checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -43,10 +45,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a frame reading it back.
+    """Write ``df`` as Parquet under the checkpoint folder and return a frame reading it back.
 
     Used where a plan is read twice and must give the same rows both times
-    (ranks, sampled boundaries) or where a loop would grow the lineage.
+    (ranks, sampled boundaries) or where a loop would grow the lineage.  The
+    plan runs once (an RDD checkpoint would run it a second time to write
+    it), the result is columnar, and the frame read back carries its true
+    size for the next join's broadcast decision.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tessera-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
