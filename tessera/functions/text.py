@@ -19,23 +19,24 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def _field(fields: Column, i: int) -> Column:
-    return F.get(fields, i)
-
-
-def _number(field: Column) -> Column:
+def parse_number(field: Column) -> Column:
+    """A field as a double when it matches the number pattern, else null."""
     stripped = F.regexp_replace(field, r"^\s+|\s+$", "")
     return F.when(field.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
 
 
-def parse_point_line(line: Column) -> Column:
-    """``struct<id int, x double, y double, valid boolean>`` of one text line."""
+def line_fields(line: Column) -> Column:
+    """The first three fields of a line split at every single space (null when missing)."""
     fields = F.split(line, " ", -1)
-    f1, f2, f3 = _field(fields, 0), _field(fields, 1), _field(fields, 2)
-    id_long = F.when(f1.rlike(INT_PATTERN), f1.try_cast("long"))
-    id_ok = id_long.isNotNull() & id_long.between(INT_MIN, INT_MAX)
-    x, y = _number(f2), _number(f3)
-    valid = F.coalesce(id_ok & finite(x) & finite(y), F.lit(False))
-    return F.struct(F.when(valid, id_long.cast("int")).alias("id"),
-                    F.when(valid, x).alias("x"), F.when(valid, y).alias("y"),
-                    valid.alias("valid"))
+    return F.struct(F.get(fields, 0).alias("f1"), F.get(fields, 1).alias("f2"),
+                    F.get(fields, 2).alias("f3"))
+
+
+def parsed_id(f1: Column) -> Column:
+    """The id field as a bigint when it is a decimal integer, else null."""
+    return F.when(f1.rlike(INT_PATTERN), f1.try_cast("long"))
+
+
+def line_is_valid(id_long: Column, x: Column, y: Column) -> Column:
+    """Id in the signed 32-bit range and both coordinates finite."""
+    return F.coalesce(id_long.between(INT_MIN, INT_MAX) & finite(x) & finite(y), F.lit(False))
