@@ -446,3 +446,87 @@ def beacon_area_distance_join(spark: SparkSession, root: str, d: float = 0.5) ->
 def area_distance_join(spark: SparkSession, root: str, d: float = 1.0) -> DataFrame:
     """Pairs of valid areas within ``d`` (a.area_id < b.area_id; 0 when they intersect)."""
     return _area_area(spark, root, d).select("a_area_id", "b_area_id", "dist")
+
+
+# ---------------------------------------------------------------------------
+# vectors
+# ---------------------------------------------------------------------------
+
+def vector_distance_join(spark: SparkSession, root: str, d: float = 0.5, dims: int = 8) -> DataFrame:
+    """Pairs of valid vectors of different groups (a.grp < b.grp) within ``d``.
+
+    The grid is built on the first two positions: the full distance is never
+    smaller than the distance over those two, so growing one side by ``d``
+    there keeps every pair.
+    """
+    if d < 0:
+        raise ValueError("distance must be >= 0")
+    vecs = T.vectors(spark, root, dims).withColumn("p0", F.get("coords", 0)).withColumn("p1", F.get("coords", 1))
+    a, b = prefix(vecs, "a_"), prefix(vecs, "b_")
+    dist = G.vector_dist(_c("a_coords"), _c("b_coords"), dims)
+    cond = (_c("a_grp") < _c("b_grp")) & (dist <= F.lit(float(d)))
+    margin = d * (1 + 1e-9) + 1e-12
+    pairs = grid_join(a, b, suggest_size(2 * margin, J.MIN_CELL), Cover.grown_point("a_p0", "a_p1", margin),
+                      Cover.point("b_p0", "b_p1"), cond, right_key=["b_vec_id"])
+    return pairs.select("a_vec_id", "b_vec_id", dist.alias("dist"))
+
+
+def _vdist(a: str, b: str, dims: int = 8) -> str:
+    return "sqrt(" + " + ".join(
+        f"({a}.coords[{i}] - {b}.coords[{i}]) * ({a}.coords[{i}] - {b}.coords[{i}])"
+        for i in range(1, dims + 1)) + ")"
+
+
+VECTOR_DISTANCE_JOIN_SQL = """
+WITH vecs AS (SELECT vec_id, grp, coords FROM vectors
+              WHERE coords IS NOT NULL AND len(coords) = 8
+                AND len(list_filter(coords, lambda v: v IS NULL OR isnan(v))) = 0)
+SELECT a.vec_id AS a_vec_id, b.vec_id AS b_vec_id, """ + _vdist("a", "b") + """ AS dist
+FROM vecs a JOIN vecs b ON a.grp < b.grp AND abs(a.coords[1] - b.coords[1]) <= 0.5
+ AND abs(a.coords[2] - b.coords[2]) <= 0.5
+WHERE """ + _vdist("a", "b") + " <= 0.5"
+
+
+# ---------------------------------------------------------------------------
+# reference SQL for point-to-ring distances (probes and beacon centres)
+# ---------------------------------------------------------------------------
+
+def _ring_dist_sql(src: str, key: str, px: str, py: str, reach: str) -> str:
+    """Per (row of ``src``, area) within ``reach`` of the envelope: crossings and edge distance."""
+    t = (f"CASE WHEN (e.e_bx - e.e_ax) * (e.e_bx - e.e_ax) + (e.e_by - e.e_ay) * (e.e_by - e.e_ay) > 0 "
+         f"THEN least(1.0, greatest(0.0, (({px} - e.e_ax) * (e.e_bx - e.e_ax) + ({py} - e.e_ay) * (e.e_by - e.e_ay)) "
+         f"/ ((e.e_bx - e.e_ax) * (e.e_bx - e.e_ax) + (e.e_by - e.e_ay) * (e.e_by - e.e_ay)))) ELSE 0.0 END")
+    return f"""
+env AS (SELECT area_id, min(least(e_ax, e_bx)) AS x0, max(greatest(e_ax, e_bx)) AS x1,
+               min(least(e_ay, e_by)) AS y0, max(greatest(e_ay, e_by)) AS y1 FROM edges GROUP BY area_id),
+rd AS (
+  SELECT s.{key}, env.area_id,
+         sum(CASE WHEN ((e.e_ay > {py}) <> (e.e_by > {py}))
+                   AND {px} < (e.e_bx - e.e_ax) * ({py} - e.e_ay) / (e.e_by - e.e_ay) + e.e_ax THEN 1 ELSE 0 END)
+           AS crossings,
+         min(sqrt(({px} - (e.e_ax + ({t}) * (e.e_bx - e.e_ax))) * ({px} - (e.e_ax + ({t}) * (e.e_bx - e.e_ax)))
+                + ({py} - (e.e_ay + ({t}) * (e.e_by - e.e_ay))) * ({py} - (e.e_ay + ({t}) * (e.e_by - e.e_ay)))))
+           AS edge_dist
+  FROM {src} s JOIN env ON {px} BETWEEN env.x0 - {reach} AND env.x1 + {reach}
+                      AND {py} BETWEEN env.y0 - {reach} AND env.y1 + {reach}
+  JOIN edges e ON e.area_id = env.area_id
+  GROUP BY s.{key}, env.area_id),
+rdist AS (SELECT {key}, area_id, CASE WHEN crossings % 2 = 1 THEN 0.0 ELSE edge_dist END AS p FROM rd)"""
+
+
+PROBE_AREA_DISTANCE_JOIN_SQL = with_sql(PROBES_SQL, AREAS_SQL) + "," + _ring_dist_sql(
+    "probes_ok", "probe_id", "s.x", "s.y", "0.51") + """
+SELECT probe_id, area_id, p AS dist FROM rdist WHERE p <= 0.5"""
+
+BEACON_AREA_DISTANCE_JOIN_SQL = with_sql(BEACONS_SQL, AREAS_SQL) + "," + _ring_dist_sql(
+    "beacons_ok", "beacon_id", "s.cx", "s.cy", "(s.r + 0.51)") + """,
+j AS (SELECT rdist.beacon_id, area_id, greatest(0, p - b.r) AS dist FROM rdist JOIN beacons_ok b USING (beacon_id))
+SELECT * FROM j WHERE dist <= 0.5"""
+
+BEACON_AREA_OVERLAP_JOIN_SQL = with_sql(BEACONS_SQL, AREAS_SQL) + "," + _ring_dist_sql(
+    "beacons_ok", "beacon_id", "s.cx", "s.cy", "(s.r + 0.01)") + """
+SELECT rdist.beacon_id, area_id FROM rdist JOIN beacons_ok b USING (beacon_id) WHERE greatest(0, p - b.r) <= 0"""
+
+ZONE_HITS_SQL = with_sql(POINTS_FULL_SQL, ZONES_SQL) + """
+SELECT p.point_id, z.zone_id, p.seen_at FROM points p JOIN zones_ok z
+ON p.x BETWEEN z.x0 AND z.x1 AND p.y BETWEEN z.y0 AND z.y1"""
