@@ -167,6 +167,10 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *,
     if span is None:
         raise ValueError("span is required")
     todo = materialize(left)
+    # Every round scans the right side twice (hot cells, then the join); one
+    # written copy replaces re-running its plan (a scan plus a de-duplication
+    # shuffle for the point table) two times per round.
+    right = materialize(right)
     results: list[DataFrame] = []
     size = max(float(start_cell), 1e-9)
     order = Window.partitionBy(left_key).orderBy(F.col("dist"), F.col(right_key))
