@@ -145,3 +145,26 @@ def shape_join(left: DataFrame, right: DataFrame, size: float, left_cover: Cover
                right_cover: Cover, condition: Column, right_key: list[str] | None = None) -> DataFrame:
     """Pairs of two shape tables under an exact condition (overlap or distance)."""
     return grid_join(left, right, size, left_cover, right_cover, condition, right_key=right_key)
+
+
+def tile_pairs(a_tiles: DataFrame, b_tiles: DataFrame, d: float, size: float | None = None) -> DataFrame:
+    """Pairs of tiles of two tiled indexes whose boxes lie within ``d``: ``a_tile, b_tile, dist``.
+
+    Both inputs are tile tables (``tile, x0, y0, x1, y1``), one row per tile.
+    They are small, but their size follows the tile count the caller chose,
+    so the pairs come from the same grid equi join as any box table rather
+    than a broadcast cross product.  Only tile pairs whose boxes come within
+    ``d`` can hold row pairs within ``d``.
+    """
+    if d < 0:
+        raise ValueError("distance must be >= 0")
+    from tessera.operators.grid import prefix, typical_extent
+    a, b = prefix(a_tiles.select("tile", "x0", "y0", "x1", "y1"), "a_"), prefix(
+        b_tiles.select("tile", "x0", "y0", "x1", "y1"), "b_")
+    dist = G.box_box_dist(*[_col(f"a_{c}") for c in ("x0", "y0", "x1", "y1")],
+                          *[_col(f"b_{c}") for c in ("x0", "y0", "x1", "y1")])
+    if size is None:
+        w = typical_extent(b, _col("b_x0"), _col("b_y0"), _col("b_x1"), _col("b_y1"), 0.5)
+        size = suggest_size(w or 0.0, 2 * d, MIN_CELL)
+    pairs = grid_join(a, b, size, box_cover("a_", d), box_cover("b_"), dist <= F.lit(float(d)))
+    return pairs.select(F.col("a_tile"), F.col("b_tile"), dist.alias("dist"))

@@ -28,6 +28,19 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def as_points(df: DataFrame, x: str | Column, y: str | Column, keep: list[str] | None = None) -> DataFrame:
+    """Any table as points: ``x, y`` from the given columns or expressions, plus ``keep``.
+
+    The coordinates may be expressions over the record (a unit change, a
+    centre of two columns); rows whose coordinates are null or NaN are
+    dropped and -0.0 is written as 0.0, as for the point table.
+    """
+    xc = F.col(x) if isinstance(x, str) else x
+    yc = F.col(y) if isinstance(y, str) else y
+    keep = [c for c in (keep or []) if c not in ("x", "y")]
+    return point_rows(df.select(*keep, xc.alias("x"), yc.alias("y"))).select(*keep, "x", "y")
+
+
 # ---------------------------------------------------------------------------
 # points
 # ---------------------------------------------------------------------------

@@ -32,9 +32,20 @@ def tile_points(points: DataFrame, n_tiles: int, accuracy: int = 10000) -> DataF
 def save_tiled(rows: DataFrame, path: str) -> None:
     """Store rows (with ``tile``, ``x``, ``y``) by tile plus the tile table.
 
-    Refuses to write over an existing index (``errorifexists``).
+    Rows are range-partitioned on (tile, y, row hash) rather than hashed on
+    the tile: a tile holds about 1/n of all rows, far more than one task
+    should write, so each tile is spread over consecutive tasks (a few files
+    per tile), and the hash keeps even a run of equal positions splittable.
+    Inside each file rows are sorted by y, so the row-group statistics of a
+    tile narrow a box search further.  Refuses to write over an existing
+    index (``errorifexists``).
     """
-    rows.repartition("tile").write.mode("errorifexists").partitionBy("tile").parquet(f"{path}/data")
+    spread = F.xxhash64(*[F.col(c) for c in rows.columns])
+    (rows.withColumn("_h", spread)
+     .repartitionByRange("tile", "y", "_h")
+     .sortWithinPartitions("tile", "y", "_h")
+     .drop("_h")
+     .write.mode("errorifexists").partitionBy("tile").parquet(f"{path}/data"))
     stored = rows.sparkSession.read.parquet(f"{path}/data")
     boxes_of(stored, ["tile"]).write.mode("errorifexists").parquet(f"{path}/tiles")
 

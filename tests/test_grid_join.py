@@ -74,3 +74,26 @@ def test_distance_group_join_keeps_empty_probes(spark):
     out = {r["probe_id"]: (r["n"], r["point_ids"]) for r in
            J.distance_group_join(probes, pairs, "probe_id", "point_id").collect()}
     assert out == {1: (3, [11, 10, 12]), 2: (0, [])}
+
+
+def test_tile_pairs_equal_cross_product(spark):
+    # made-up tile tables: a row of unit tiles and a few wider, one far away
+    a = spark.createDataFrame([(i, float(i), 0.0, i + 1.0, 1.0) for i in range(10)],
+                              "tile int, x0 double, y0 double, x1 double, y1 double")
+    b = spark.createDataFrame([(0, 0.5, 1.2, 3.0, 2.0), (1, 5.0, -3.0, 5.0, -0.5),
+                               (2, 40.0, 40.0, 41.0, 41.0), (3, 9.5, 0.5, 9.6, 0.6)],
+                              "tile int, x0 double, y0 double, x1 double, y1 double")
+    got = sorted((r[0], r[1]) for r in J.tile_pairs(a, b, 0.5).collect())
+    cross = (a.alias("a").crossJoin(b.alias("b"))
+             .filter(G.box_box_dist("a.x0", "a.y0", "a.x1", "a.y1", "b.x0", "b.y0", "b.x1", "b.y1") <= 0.5))
+    assert got == sorted((r[0], r[5]) for r in cross.collect())
+    assert (9, 3) in got and (5, 1) in got and all(p[1] != 2 for p in got)
+
+
+def test_as_points_drops_unusable_rows(spark):
+    from tessera.sources.tables import as_points
+    df = spark.createDataFrame([(1, 2000.0, 3.0), (2, None, 1.0), (3, float("nan"), 1.0), (4, -0.0, 5.0)],
+                               "id long, a double, b double")
+    rows = sorted(as_points(df, F.col("a") / 1000, "b", keep=["id"]).collect())
+    assert [tuple(r) for r in rows] == [(1, 2.0, 3.0), (4, 0.0, 5.0)]
+    assert str(rows[1]["x"]) == "0.0"
