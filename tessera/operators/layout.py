@@ -163,19 +163,26 @@ def approx_str_assign(points: DataFrame, n_tiles: int, accuracy: int = 10000,
         xb = sorted(set(float(v) for v in xb))
     else:
         xb = []
-    xbounds = F.array(*[F.lit(v) for v in xb]) if xb else F.array().cast("array<double>")
-    sliced = points.withColumn("slice", _bounds_index(xbounds, F.col(x)))
+    # One slice (or one range per slice) needs no bounds: the index is 0.
+    # Written as a literal, not as a filter over an empty array, which the
+    # optimizer can carry into the join below with the wrong inputs.
+    if xb:
+        sliced = points.withColumn("slice", _bounds_index(F.array(*[F.lit(v) for v in xb]), F.col(x)))
+    else:
+        sliced = points.withColumn("slice", F.lit(0))
     if subs > 1:
         qs = [i / subs for i in range(1, subs)]
-        ybounds = (sliced.groupBy("slice")
-                   .agg(F.array_sort(F.array_distinct(F.percentile_approx(y, qs, accuracy))).alias("_yb")))
+        ybounds = F.broadcast(sliced.groupBy("slice")
+                              .agg(F.array_sort(F.array_distinct(F.percentile_approx(y, qs, accuracy)))
+                                   .alias("_yb")))
+        out = (sliced.join(ybounds, "slice", "left")
+               .withColumn("sub", _bounds_index(F.coalesce(F.col("_yb"), F.array().cast("array<double>")),
+                                                F.col(y)))
+               .drop("_yb"))
     else:
         ybounds = spark.createDataFrame([(i, []) for i in range(len(xb) + 1)],
                                         "slice int, _yb array<double>")
-    ybounds = F.broadcast(ybounds)
-    out = (sliced.join(ybounds, "slice", "left")
-           .withColumn("sub", _bounds_index(F.coalesce(F.col("_yb"), F.array().cast("array<double>")), F.col(y)))
-           .drop("_yb"))
+        out = sliced.withColumn("sub", F.lit(0))
     return out, xb, ybounds
 
 

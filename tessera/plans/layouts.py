@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import unsigned_zero, usable
 from tessera.operators import layout as L
-from tessera.plans.common import POINTS_SQL, QUERY_BOX, with_sql, work_dir
+from tessera.plans.common import POINTS_SQL, QUERY_BOX, QUERY_POINT, with_sql, work_dir
 from tessera.plans.quality import split_geo_points
 from tessera.sources import tables as T
 from tessera.sources import tiled_index as TI
@@ -138,3 +138,17 @@ def layout_invariance_check(spark: SparkSession, root: str, lo: Sequence[float]
 LAYOUT_INVARIANCE_CHECK_SQL = with_sql(POINTS_SQL) + """,
 pos AS (SELECT DISTINCT x, y FROM points WHERE x BETWEEN 400 AND 425 AND y BETWEEN 580 AND 595)
 SELECT count(*) AS n_one, count(*) AS n_many, count(*) AS n_joined FROM pos"""
+
+
+def tiled_knn(spark: SparkSession, root: str, q: Sequence[float] = QUERY_POINT, k: int = 25,
+              n: int = 64, path: str | None = None) -> DataFrame:
+    """The k valid points nearest ``q`` (ties by point_id) from a stored tiled index,
+    reading only the tiles near ``q``: ``point_id, x, y, dist, rn``.
+
+    Stores the valid points as an index of about ``n`` tiles first, unless
+    ``path`` already holds one.
+    """
+    if path is None:
+        path = work_dir(spark, "tiled_index")
+        TI.save_tiled(TI.tile_points(T.points(spark, root), n), path)
+    return TI.tiled_knn(spark, path, q, k).select("point_id", "x", "y", "dist", "rn")

@@ -106,3 +106,48 @@ def tiled_box_search(spark: SparkSession, path: str, lo: Sequence[float], hi: Se
     if not tiles:
         return rows.limit(0)
     return rows.filter(F.col("tile").isin(tiles)).filter(pred)
+
+
+def tiled_knn(spark: SparkSession, path: str, q: Sequence[float], k: int,
+              tie: Sequence[str] = ("point_id",)) -> DataFrame:
+    """The k stored rows nearest ``q`` (ties by ``tie``), reading only nearby tiles.
+
+    Two waves over the tile table (one row per tile, read on the driver):
+
+    1. tiles in order of their box's distance to ``q`` until their row
+       counts reach k; the k-th smallest distance among their rows, ``dk``,
+       bounds the answer, since those tiles alone hold k rows within ``dk``;
+    2. every tile whose box comes within ``dk`` of ``q``; their rows, cut by
+       the box ``q +- dk`` (pushed to the scan), are ranked by an ordered limit.
+
+    A row closer than ``dk`` lies in a tile whose box is closer than ``dk``,
+    so the answer equals the ordered limit over all rows, ties included.
+    Output: the stored columns, ``dist`` and 1-based ``rn``.
+    """
+    from tessera.functions.geometry import point_box_dist, point_dist
+    from tessera.operators.knn import check_k, top_k
+    check_k(k)
+    qx, qy = float(q[0]), float(q[1])
+    rows = load_rows(spark, path).withColumn("dist", point_dist("x", "y", qx, qy))
+    order = [F.col("dist"), *[F.col(t) for t in tie]]
+    if k == 0:
+        return top_k(rows, order, 0)
+    tiles = (load_tiles(spark, path)
+             .select("tile", "n", point_box_dist(qx, qy, "x0", "y0", "x1", "y1").alias("d"))
+             .orderBy("d", "tile").collect())
+    first, held = [], 0
+    for t in tiles:
+        if held >= k:
+            break
+        first.append(int(t["tile"]))
+        held += int(t["n"])
+    if held < k:  # fewer rows than k in the whole index: every row
+        return top_k(rows, order, k)
+    dk = (top_k(rows.filter(F.col("tile").isin(first)).select("dist", *tie), order, k, rn=None)
+          .agg(F.max("dist")).first()[0])
+    second = [int(t["tile"]) for t in tiles if t["d"] <= dk]
+    pad = dk * (1 + 1e-9) + 1e-12
+    near = (rows.filter(F.col("tile").isin(second))
+            .filter(F.col("x").between(qx - pad, qx + pad) & F.col("y").between(qy - pad, qy + pad))
+            .filter(F.col("dist") <= F.lit(dk)))
+    return top_k(near, order, k)

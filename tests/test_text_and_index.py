@@ -79,3 +79,20 @@ def test_text_stream_resumes_without_loss_or_repeats(spark, scratch):
     bad = S.read_batches(spark, out, "quarantine").select("line_no").collect()
     assert sorted(r[0] for r in pts) == [n for n, _, e in LINES if e is not None]
     assert sorted(r[0] for r in bad) == [n for n, _, e in LINES if e is None]
+
+
+@pytest.mark.parametrize("tiles", [1, 7, 50])
+def test_tiled_knn_equals_full_scan(spark, scratch, tiles):
+    import random
+    from tessera.operators import knn as K
+    # made-up points on a coarse grid so distances tie, plus a crowded position
+    rnd = random.Random(tiles)
+    rows = [(i, float(rnd.randint(0, 40)), float(rnd.randint(0, 40))) for i in range(600)]
+    rows += [(600 + i, 20.0, 20.0) for i in range(30)]
+    pts = spark.createDataFrame(rows, "point_id long, x double, y double")
+    path = f"{scratch}/idx{tiles}"
+    TI.save_tiled(TI.tile_points(pts, tiles), path)
+    for q, k in [((20.0, 20.0), 10), ((20.5, 3.0), 25), ((-50.0, 90.0), 5), ((7.0, 7.0), 700), ((1.0, 1.0), 0)]:
+        got = [tuple(r) for r in TI.tiled_knn(spark, path, q, k).select("point_id", "dist", "rn").collect()]
+        want = [tuple(r) for r in K.knn(pts, q, k).select("point_id", "dist", "rn").collect()]
+        assert sorted(got, key=lambda r: r[2]) == sorted(want, key=lambda r: r[2]), (q, k)
