@@ -37,6 +37,39 @@ def pad(*values: float) -> float:
     return 1e-9 * (1.0 + sum(abs(float(v)) for v in values))
 
 
+Box = tuple[tuple[float, float], tuple[float, float]]
+
+
+def circle_box(centre: Sequence[float], r: float) -> Box:
+    """Closed box holding every point within ``r`` of ``centre`` (with a rounding margin)."""
+    qx, qy = float(centre[0]), float(centre[1])
+    m = r + pad(qx, qy, r)
+    return (qx - m, qy - m), (qx + m, qy + m)
+
+
+def grown_box(lo: Sequence[float], hi: Sequence[float], r: float) -> Box:
+    """Closed box holding every point within ``r`` of the box ``lo``..``hi``."""
+    m = r + pad(*lo, *hi, r)
+    return (float(lo[0]) - m, float(lo[1]) - m), (float(hi[0]) + m, float(hi[1]) + m)
+
+
+def circles_box(circles: Sequence[tuple[Sequence[float], float]]) -> Box | None:
+    """Intersection of the circles' boxes; None when it is empty."""
+    lo_x = max(c[0] - r - pad(c[0], r) for c, r in circles)
+    lo_y = max(c[1] - r - pad(c[1], r) for c, r in circles)
+    hi_x = min(c[0] + r + pad(c[0], r) for c, r in circles)
+    hi_y = min(c[1] + r + pad(c[1], r) for c, r in circles)
+    if lo_x > hi_x or lo_y > hi_y:
+        return None
+    return (lo_x, lo_y), (hi_x, hi_y)
+
+
+def ring_box(ring: DataFrame, r: float = 0.0) -> Box:
+    """Envelope of a one-row ring table grown by ``r`` (one row read on the driver)."""
+    _, (x0, y0, x1, y1) = _one_ring(ring)
+    return grown_box((x0, y0), (x1, y1), r) if r else ((x0, y0), (x1, y1))
+
+
 def box_search(points: DataFrame, lo: Sequence[float], hi: Sequence[float]) -> DataFrame:
     """Points inside the closed box ``lo``..``hi``."""
     return points.filter(box_predicate(lo, hi))
@@ -47,8 +80,7 @@ def circle_search(points: DataFrame, centre: Sequence[float], r: float) -> DataF
     if r < 0:
         raise ValueError("radius must be >= 0")
     qx, qy = float(centre[0]), float(centre[1])
-    m = r + pad(qx, qy, r)
-    return (points.filter(box_predicate((qx - m, qy - m), (qx + m, qy + m)))
+    return (points.filter(box_predicate(*circle_box(centre, r)))
             .withColumn("dist", G.point_dist("x", "y", qx, qy))
             .filter(F.col("dist") <= F.lit(float(r))))
 
@@ -60,13 +92,10 @@ def circles_all_search(points: DataFrame, circles: Sequence[tuple[Sequence[float
     for _, r in circles:
         if r < 0:
             raise ValueError("radius must be >= 0")
-    lo_x = max(c[0] - r - pad(c[0], r) for c, r in circles)
-    lo_y = max(c[1] - r - pad(c[1], r) for c, r in circles)
-    hi_x = min(c[0] + r + pad(c[0], r) for c, r in circles)
-    hi_y = min(c[1] + r + pad(c[1], r) for c, r in circles)
-    if lo_x > hi_x or lo_y > hi_y:
+    box = circles_box(circles)
+    if box is None:
         return points.limit(0)
-    cond = box_predicate((lo_x, lo_y), (hi_x, hi_y))
+    cond = box_predicate(*box)
     for c, r in circles:
         cond = cond & (G.point_dist("x", "y", float(c[0]), float(c[1])) <= F.lit(float(r)))
     return points.filter(cond)
@@ -77,8 +106,7 @@ def near_box_search(points: DataFrame, lo: Sequence[float], hi: Sequence[float],
     check_box(lo, hi)
     if r < 0:
         raise ValueError("distance must be >= 0")
-    m = r + pad(*lo, *hi, r)
-    return (points.filter(box_predicate((lo[0] - m, lo[1] - m), (hi[0] + m, hi[1] + m)))
+    return (points.filter(box_predicate(*grown_box(lo, hi, r)))
             .withColumn("dist", G.point_box_dist("x", "y", float(lo[0]), float(lo[1]),
                                                  float(hi[0]), float(hi[1])))
             .filter(F.col("dist") <= F.lit(float(r))))
@@ -89,8 +117,7 @@ def near_circle_search(points: DataFrame, centre: Sequence[float], rc: float, r:
     if r < 0 or rc < 0:
         raise ValueError("radius and distance must be >= 0")
     qx, qy = float(centre[0]), float(centre[1])
-    reach = rc + r + pad(qx, qy, rc, r)
-    return (points.filter(box_predicate((qx - reach, qy - reach), (qx + reach, qy + reach)))
+    return (points.filter(box_predicate(*circle_box(centre, rc + r)))
             .withColumn("dist", G.circle_gap(G.point_dist("x", "y", qx, qy), rc))
             .filter(F.col("dist") <= F.lit(float(r))))
 

@@ -42,7 +42,7 @@ WHERE x BETWEEN 400 AND 425 AND y BETWEEN 580 AND 595"""
 def circle_search(spark: SparkSession, root: str, centre: Sequence[float] = QUERY_POINT,
                   r: float = 1.0) -> DataFrame:
     """Points within ``r`` of a centre, with the distance."""
-    return S.circle_search(T.points(spark, root), centre, r).select("point_id", "x", "y", "dist")
+    return S.circle_search(T.points(spark, root, where=S.box_predicate(*S.circle_box(centre, r))), centre, r).select("point_id", "x", "y", "dist")
 
 
 CIRCLE_SEARCH_SQL = with_sql(POINTS_SQL) + """
@@ -55,7 +55,9 @@ DEFAULT_CIRCLES = (((412.0, 587.0), 1.5), ((413.0, 588.0), 1.5))
 def circles_all_search(spark: SparkSession, root: str,
                        circles: Sequence[tuple[Sequence[float], float]] = DEFAULT_CIRCLES) -> DataFrame:
     """Points inside every circle of a list."""
-    return S.circles_all_search(T.points(spark, root), list(circles)).select("point_id", "x", "y")
+    box = S.circles_box(list(circles)) if circles else None
+    where = S.box_predicate(*box) if box else None
+    return S.circles_all_search(T.points(spark, root, where=where), list(circles)).select("point_id", "x", "y")
 
 
 CIRCLES_ALL_SEARCH_SQL = with_sql(POINTS_SQL) + """
@@ -67,7 +69,7 @@ WHERE sqrt((x - 412.0) * (x - 412.0) + (y - 587.0) * (y - 587.0)) <= 1.5
 def near_box_search(spark: SparkSession, root: str, lo: Sequence[float] = (410.0, 585.0),
                     hi: Sequence[float] = (414.0, 589.0), r: float = 0.5) -> DataFrame:
     """Points within ``r`` of a box, 0 inside."""
-    return S.near_box_search(T.points(spark, root), lo, hi, r).select("point_id", "x", "y", "dist")
+    return S.near_box_search(T.points(spark, root, where=S.box_predicate(*S.grown_box(lo, hi, r))), lo, hi, r).select("point_id", "x", "y", "dist")
 
 
 NEAR_BOX_SEARCH_SQL = with_sql(POINTS_SQL) + """,
@@ -80,7 +82,8 @@ SELECT * FROM d WHERE dist <= 0.5"""
 def near_circle_search(spark: SparkSession, root: str, centre: Sequence[float] = QUERY_POINT,
                        rc: float = 0.8, r: float = 0.4) -> DataFrame:
     """Points within ``r`` of a circle, 0 inside."""
-    return S.near_circle_search(T.points(spark, root), centre, rc, r).select("point_id", "x", "y", "dist")
+    return S.near_circle_search(T.points(spark, root, where=S.box_predicate(*S.circle_box(centre, rc + r))),
+                                centre, rc, r).select("point_id", "x", "y", "dist")
 
 
 NEAR_CIRCLE_SEARCH_SQL = with_sql(POINTS_SQL) + """,
@@ -111,7 +114,7 @@ def polygon_search(spark: SparkSession, root: str, area_id: int | None = None) -
     """Points strictly inside one area polygon."""
     aid = _default_area(spark, root) if area_id is None else area_id
     ring = _ring_of(spark, root, aid)
-    return S.polygon_search(T.points(spark, root), ring).select("point_id", "x", "y")
+    return S.polygon_search(T.points(spark, root, where=S.box_predicate(*S.ring_box(ring))), ring).select("point_id", "x", "y")
 
 
 def near_polygon_search(spark: SparkSession, root: str, area_id: int | None = None,
@@ -119,7 +122,7 @@ def near_polygon_search(spark: SparkSession, root: str, area_id: int | None = No
     """Points within ``r`` of one area polygon, 0 strictly inside."""
     aid = _default_area(spark, root) if area_id is None else area_id
     ring = _ring_of(spark, root, aid)
-    return S.near_polygon_search(T.points(spark, root), ring, r).select("point_id", "x", "y", "dist")
+    return S.near_polygon_search(T.points(spark, root, where=S.box_predicate(*S.ring_box(ring, r))), ring, r).select("point_id", "x", "y", "dist")
 
 
 _THE_AREA_SQL = """,

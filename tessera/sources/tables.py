@@ -68,15 +68,20 @@ def points(spark: SparkSession, root: str, cols: list[str] | None = None,
            where: Column | None = None, finite_only: bool = False) -> DataFrame:
     """Valid points, one per point_id.
 
-    ``where`` is applied before copies are removed, so a selective predicate
-    (a box) reaches the scan and shrinks the dedupe shuffle.
+    ``where`` is applied first, to the stored columns: a range predicate (a
+    box) then reaches the Parquet scan as pushed filters and shrinks the
+    dedupe shuffle to the rows it keeps.  A predicate over the rewritten
+    coordinates, or one placed after the dedupe, would do neither: Catalyst
+    cannot turn the -0.0 rewrite into a source filter, nor move a predicate
+    on ``x``/``y`` below an aggregate keyed on ``point_id``.  Range predicates
+    give the same answer on stored values, as -0.0 compares equal to 0.0.
     """
     cols = cols or ["point_id", "x", "y"]
     need = list(dict.fromkeys(["point_id", "x", "y", *cols]))
-    df = point_rows(table(spark, root, "geo_points").select(*need), finite_only)
+    df = table(spark, root, "geo_points").select(*need)
     if where is not None:
         df = df.filter(where)
-    return one_per_id(df).select(*cols)
+    return one_per_id(point_rows(df, finite_only)).select(*cols)
 
 
 # ---------------------------------------------------------------------------
