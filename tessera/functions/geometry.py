@@ -191,6 +191,18 @@ def point_ring_dist(edges: ColumnLike, px: ColumnLike, py: ColumnLike) -> Column
     return F.when(inside, F.lit(0.0)).otherwise(ring_edge_dist(edges, px, py))
 
 
+def ring_within(edges: ColumnLike, px: ColumnLike, py: ColumnLike, r: float) -> Column:
+    """``point_ring_dist(edges, px, py) <= r`` for r >= 0, evaluated with less work.
+
+    The nearest edge is within r exactly when some edge is, so the test
+    stops at the first such edge (``exists``) instead of measuring every
+    edge; used as the filter, it leaves the full distance to the rows kept.
+    """
+    pxc, pyc = _c(px), _c(py)
+    inside = ring_crossings(edges, pxc, pyc) % 2 == 1
+    return inside | F.exists(_c(edges), lambda e: _seg_point_dist(e, pxc, pyc) <= F.lit(float(r)))
+
+
 def _seg_box_meet(e: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
     """Closed segment meets closed box (separating axis test)."""
     ax, ay, bx, by = e["ax"], e["ay"], e["bx"], e["by"]

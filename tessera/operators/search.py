@@ -154,8 +154,8 @@ def near_polygon_search(points: DataFrame, ring: DataFrame, r: float) -> DataFra
     m = r + pad(x0, y0, x1, y1, r)
     return (points.filter(box_predicate((x0 - m, y0 - m), (x1 + m, y1 + m)))
             .crossJoin(edges)
+            .filter(G.ring_within(F.col("_edges"), F.col("x"), F.col("y"), r))
             .withColumn("dist", G.point_ring_dist(F.col("_edges"), F.col("x"), F.col("y")))
-            .filter(F.col("dist") <= F.lit(float(r)))
             .drop("_edges"))
 
 

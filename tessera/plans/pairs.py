@@ -425,8 +425,9 @@ def probe_area_distance_join(spark: SparkSession, root: str, d: float = 0.5) ->
     q, g = _probes(spark, root, "q_"), _areas(spark, root, "g_")
     size = suggest_size(_area_size(g, "g_") or 0.0, 2 * d, J.MIN_CELL)
     dist = G.point_ring_dist(_c("g_edges"), _c("q_x"), _c("q_y"))
+    near = G.ring_within(_c("g_edges"), _c("q_x"), _c("q_y"), d)
     pairs = grid_join(g, q, size, J.envelope_cover("g_", d), Cover.point("q_x", "q_y"),
-                      dist <= F.lit(float(d)), right_key=["q_probe_id"])
+                      near, right_key=["q_probe_id"])
     return pairs.select(F.col("q_probe_id").alias("probe_id"), F.col("g_area_id").alias("area_id"),
                         dist.alias("dist"))
 

@@ -92,3 +92,16 @@ def test_rings_meet(spark, other, meets):
 def test_vector_distance(spark):
     df = spark.createDataFrame([([1.0, 2.0, 2.0],)], "c array<double>")
     assert df.select(G.vector_dist("c", [0.0, 0.0, 0.0], 3)).first()[0] == 3.0
+
+
+def test_ring_within_equals_distance_test(spark):
+    # made-up concave ring (an L) and points inside, outside, on edges and near corners
+    ring = [(0.0, 0.0), (4.0, 0.0), (4.0, 1.0), (1.0, 1.0), (1.0, 4.0), (0.0, 4.0), (0.0, 0.0)]
+    pts = [(x / 4.0, y / 4.0) for x in range(-6, 24) for y in range(-6, 24)]
+    df = spark.createDataFrame([(ring, x, y) for x, y in pts],
+                               "ring array<struct<x:double,y:double>>, x double, y double")
+    df = df.withColumn("e", G.ring_edges(F.col("ring")))
+    for r in (0.0, 0.25, 0.7, 1.5):
+        rows = df.select(G.ring_within("e", "x", "y", r).alias("fast"),
+                         (G.point_ring_dist("e", "x", "y") <= r).alias("slow")).collect()
+        assert all(row["fast"] == row["slow"] for row in rows)
