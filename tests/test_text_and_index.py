@@ -96,3 +96,14 @@ def test_tiled_knn_equals_full_scan(spark, scratch, tiles):
         got = [tuple(r) for r in TI.tiled_knn(spark, path, q, k).select("point_id", "dist", "rn").collect()]
         want = [tuple(r) for r in K.knn(pts, q, k).select("point_id", "dist", "rn").collect()]
         assert sorted(got, key=lambda r: r[2]) == sorted(want, key=lambda r: r[2]), (q, k)
+
+
+def test_batches_read_once_and_only_when_committed(spark, scratch):
+    out = f"{scratch}/sink"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    # batch 0 ran to the end twice (a restart after the marker), batch 1 was cut short
+    for attempt in ("tb", "ta"):
+        rows.write.parquet(f"{out}/points/batch=0/attempt={attempt}")
+        S._commit(spark, out, 0, attempt)
+    rows.write.parquet(f"{out}/points/batch=1/attempt=tc")
+    assert sorted(tuple(r) for r in S.read_batches(spark, out, "points").collect()) == [(1, "a"), (2, "b")]
