@@ -168,3 +168,81 @@ def tile_pairs(a_tiles: DataFrame, b_tiles: DataFrame, d: float, size: float | N
         size = suggest_size(w or 0.0, 2 * d, MIN_CELL)
     pairs = grid_join(a, b, size, box_cover("a_", d), box_cover("b_"), dist <= F.lit(float(d)))
     return pairs.select(F.col("a_tile"), F.col("b_tile"), dist.alias("dist"))
+
+
+def widest_axes(df: DataFrame, coords: str, dims: int, count: int) -> list[int]:
+    """The ``count`` positions of an array column with the largest spread (one aggregate)."""
+    c = F.col(coords)
+    row = df.agg(*[F.stddev_pop(F.get(c, i)).alias(f"s{i}") for i in range(dims)]).first()
+    spread = [(row[f"s{i}"] or 0.0, -i) for i in range(dims)]
+    return sorted(-i for _, i in sorted(spread, reverse=True)[:count])
+
+
+def vector_distance_join(left: DataFrame, right: DataFrame, d: float, *, left_coords: str,
+                         right_coords: str, dims: int, right_key: list[str],
+                         extra: Column | None = None, axes: list[int] | None = None,
+                         grid_axes: int = 4, dist_name: str = "dist",
+                         hot_rows: int = 2_000_000, max_hot_cells: int = 10_000) -> DataFrame:
+    """Pairs of ``dims``-dimensional vectors within ``d``, with the distance.
+
+    A grid over several axes (by default the ``grid_axes`` of widest spread
+    on the right side): cells have side 2d, a right vector sits in one cell,
+    a left vector grown by d covers at most two cells per axis (2^g copies),
+    and the two meet on equal cell coordinates.  A pair within d differs by
+    at most d on every axis, so it meets in exactly one cell: no pair is
+    found twice.  More axes mean more copies of the left side but far fewer
+    candidates per cell than a two-axis projection, whose cells fill up as
+    the table grows.  Right cells holding more than ``hot_rows`` rows are
+    salted as in ``grid_join``.
+    """
+    if d < 0:
+        raise ValueError("distance must be >= 0")
+    if axes is None:
+        axes = widest_axes(right, right_coords, dims, min(grid_axes, dims))
+    margin = d * (1 + 1e-9) + 1e-12
+    size = max(2 * margin, MIN_CELL)
+    lv, rv = F.col(left_coords), F.col(right_coords)
+    lc = left
+    for j, i in enumerate(axes):
+        lo = F.floor((F.get(lv, i) - F.lit(margin)) / F.lit(size))
+        hi = F.floor((F.get(lv, i) + F.lit(margin)) / F.lit(size))
+        lc = lc.withColumn(f"_lc{j}", F.explode(F.sequence(lo, hi)))
+    rc = right
+    for j, i in enumerate(axes):
+        rc = rc.withColumn(f"_rc{j}", F.floor(F.get(rv, i) / F.lit(size)))
+    keys = [F.col(f"_lc{j}") == F.col(f"_rc{j}") for j in range(len(axes))]
+
+    cell_cols = [f"_rc{j}" for j in range(len(axes))]
+    hot = (rc.groupBy(*cell_cols).count().filter(F.col("count") > hot_rows)
+           .orderBy(F.col("count").desc()).limit(max_hot_cells).collect())
+    if hot:
+        spark = left.sparkSession
+        schema = ", ".join([f"_h{j} long" for j in range(len(axes))] + ["_salts int"])
+        hot_df = F.broadcast(spark.createDataFrame(
+            [(*r[:-1], int(-(-r[-1] // hot_rows))) for r in hot], schema))
+        on_r = [F.col(f"_rc{j}") == F.col(f"_h{j}") for j in range(len(axes))]
+        on_l = [F.col(f"_lc{j}") == F.col(f"_h{j}") for j in range(len(axes))]
+        drop = [f"_h{j}" for j in range(len(axes))] + ["_salts"]
+        rc = (rc.join(hot_df, _all(on_r), "left")
+              .withColumn("_rsalt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+                  F.pmod(F.xxhash64(*[F.col(k) for k in right_key]), F.col("_salts")).cast("int")))
+              .drop(*drop))
+        lc = (lc.join(hot_df, _all(on_l), "left")
+              .withColumn("_lsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+              .drop(*drop))
+        keys.append(F.col("_lsalt") == F.col("_rsalt"))
+
+    dist = G.vector_dist(lv, rv, dims)
+    cond = dist <= F.lit(float(d))
+    if extra is not None:
+        cond = cond & extra
+    helper = [f"_lc{j}" for j in range(len(axes))] + cell_cols + ["_lsalt", "_rsalt"]
+    joined = lc.join(rc, _all(keys) & cond, "inner")
+    return joined.drop(*[c for c in helper if c in joined.columns]).withColumn(dist_name, dist)
+
+
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out

@@ -456,20 +456,15 @@ def area_distance_join(spark: SparkSession, root: str, d: float = 1.0) -> DataFr
 def vector_distance_join(spark: SparkSession, root: str, d: float = 0.5, dims: int = 8) -> DataFrame:
     """Pairs of valid vectors of different groups (a.grp < b.grp) within ``d``.
 
-    The grid is built on the first two positions: the full distance is never
-    smaller than the distance over those two, so growing one side by ``d``
-    there keeps every pair.
+    Joined on a grid over the four axes of widest spread (see
+    ``tessera.operators.joins.vector_distance_join``); the exact distance
+    over all ``dims`` positions decides.
     """
-    if d < 0:
-        raise ValueError("distance must be >= 0")
-    vecs = T.vectors(spark, root, dims).withColumn("p0", F.get("coords", 0)).withColumn("p1", F.get("coords", 1))
+    vecs = T.vectors(spark, root, dims)
     a, b = prefix(vecs, "a_"), prefix(vecs, "b_")
-    dist = G.vector_dist(_c("a_coords"), _c("b_coords"), dims)
-    cond = (_c("a_grp") < _c("b_grp")) & (dist <= F.lit(float(d)))
-    margin = d * (1 + 1e-9) + 1e-12
-    pairs = grid_join(a, b, suggest_size(2 * margin, J.MIN_CELL), Cover.grown_point("a_p0", "a_p1", margin),
-                      Cover.point("b_p0", "b_p1"), cond, right_key=["b_vec_id"])
-    return pairs.select("a_vec_id", "b_vec_id", dist.alias("dist"))
+    pairs = J.vector_distance_join(a, b, d, left_coords="a_coords", right_coords="b_coords", dims=dims,
+                                   right_key=["b_vec_id"], extra=_c("a_grp") < _c("b_grp"))
+    return pairs.select("a_vec_id", "b_vec_id", "dist")
 
 
 def _vdist(a: str, b: str, dims: int = 8) -> str:

@@ -97,3 +97,22 @@ def test_as_points_drops_unusable_rows(spark):
     rows = sorted(as_points(df, F.col("a") / 1000, "b", keep=["id"]).collect())
     assert [tuple(r) for r in rows] == [(1, 2.0, 3.0), (4, 0.0, 5.0)]
     assert str(rows[1]["x"]) == "0.0"
+
+
+@pytest.mark.parametrize("hot_rows", [2_000_000, 5])
+def test_vector_grid_join_equals_cross_join(spark, hot_rows):
+    # made-up 5-d vectors on a coarse lattice (equal vectors and exact-distance ties),
+    # a crowded spot, and axes of very different spread
+    rnd = random.Random(3)
+    rows = [(i, [round(rnd.uniform(-3, 3), 1), round(rnd.uniform(-1, 1), 1), 0.0,
+                 round(rnd.uniform(-2, 2), 1), round(rnd.uniform(-3, 3), 1)]) for i in range(300)]
+    rows += [(300 + i, [1.0, 0.5, 0.0, -1.0, 2.0]) for i in range(25)]
+    v = spark.createDataFrame(rows, "id long, c array<double>")
+    a = v.select(F.col("id").alias("a_id"), F.col("c").alias("a_c"))
+    b = v.select(F.col("id").alias("b_id"), F.col("c").alias("b_c"))
+    got = sorted((r[0], r[1]) for r in J.vector_distance_join(
+        a, b, 0.6, left_coords="a_c", right_coords="b_c", dims=5, right_key=["b_id"],
+        hot_rows=hot_rows).select("a_id", "b_id").collect())
+    brute = (a.crossJoin(b).filter(G.vector_dist("a_c", "b_c", 5) <= 0.6).select("a_id", "b_id"))
+    assert got == sorted((r[0], r[1]) for r in brute.collect())
+    assert J.widest_axes(b, "b_c", 5, 2) == [0, 4]
