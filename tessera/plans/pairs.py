@@ -115,7 +115,7 @@ FROM probes_ok q LEFT JOIN j USING (probe_id) GROUP BY q.probe_id"""
 
 def equal_position_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Points of different feeds at exactly the same position (a.source_id < b.source_id)."""
-    pts = T.points(spark, root, cols=["point_id", "source_id", "x", "y"]).filter(F.col("source_id").isNotNull())
+    pts = T.points(spark, root, cols=["point_id", "source_id", "x", "y"], where=F.col("source_id").isNotNull())
     a, b = prefix(pts, "a_"), prefix(pts, "b_")
     cond = (_c("a_x") == _c("b_x")) & (_c("a_y") == _c("b_y")) & (_c("a_source_id") < _c("b_source_id"))
     pairs = grid_join(a, b, 1e-3, Cover.point("a_x", "a_y"), Cover.point("b_x", "b_y"), cond,
