@@ -105,34 +105,45 @@ def vector_knn(vectors: DataFrame, q: Sequence[float], k: int, dims: int,
 
 def nearest_until_count(boxes: DataFrame, counts: Callable[[DataFrame], DataFrame],
                         q: Sequence[float], k: int, key: str = "zone_id",
-                        first: int = 256, growth: int = 8) -> DataFrame:
+                        first: int = 256, growth: float = 2.0) -> DataFrame:
     """Boxes nearest ``q`` taken in order until the rows they hold reach ``k``.
 
     Output: every box whose preceding boxes' counts sum to less than ``k``,
     with ``running`` = that sum.  ``counts(boxes)`` must return ``key, n``
-    for the boxes it is given.  Boxes are taken in growing batches of the
-    nearest ones (an ordered limit), so only those boxes are counted and the
-    running sum is a window over at most one batch.
+    for the boxes it is given.
+
+    Boxes are taken in batches of a growing radius: every box within ``r``
+    of ``q`` (a filter, so a batch of any size stays spread over tasks).
+    Such a batch is a prefix of the order by (distance, key), so the running
+    sums inside it are the final ones; once its counts reach ``k`` no box
+    outside it can qualify.  The first radius is the distance of the
+    ``first``-th nearest box (an ordered limit of ``first`` rows); each next
+    one is ``growth`` times larger.  The running sum is a distributed prefix
+    sum (``tessera.operators.ranking.prefix_sum``).
     """
+    from tessera.operators.ranking import prefix_sum
     check_k(k)
     qx, qy = float(q[0]), float(q[1])
     ranked = boxes.withColumn("dist", G.point_box_dist(qx, qy, "x0", "y0", "x1", "y1"))
     total = ranked.count()
-    m = max(1, first)
-    w = Window.orderBy("dist", key).rowsBetween(Window.unboundedPreceding, -1)
+    r = (ranked.select("dist").orderBy("dist").limit(max(1, first)).agg(F.max("dist")).first()[0])
+    if r is None:
+        return ranked.withColumn("n", F.lit(0).cast("long")).withColumn("running", F.lit(0).cast("long"))
     while True:
-        near = materialize(ranked.orderBy("dist", key).limit(m))
+        near = materialize(ranked.filter(F.col("dist") <= F.lit(float(r))))
         n = counts(near)
-        out = (near.join(n, key, "left")
-               .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-               .withColumn("running", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("long")))
-        held = near.count()
-        if held >= total:
+        batch = (near.join(n, key, "left")
+                 .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")))
+        stats = batch.agg(F.count(F.lit(1)), F.sum("n")).first()
+        held, reached = stats[0], stats[1] or 0
+        if held >= total or reached >= k:
             break
-        reached = out.agg(F.sum("n")).first()[0] or 0
-        if reached >= k:
+        # at least up to the next box, so a radius of 0 (q inside many boxes) still moves
+        nxt = ranked.filter(F.col("dist") > F.lit(float(r))).agg(F.min("dist")).first()[0]
+        if nxt is None:
             break
-        m *= growth
+        r = max(r * growth, float(nxt))
+    out = prefix_sum(batch, [F.col("dist"), F.col(key)], "n", "running")
     return out.filter(F.col("running") < k)
 
 

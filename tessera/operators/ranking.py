@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import materialize
@@ -41,3 +41,28 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
             .join(off, "_pid")
             .withColumn(name, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
             .drop("_pid", "_off", "_mid"))
+
+
+def prefix_sum(df: DataFrame, order: Sequence[Column | str], value: str, name: str = "running") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before this one in ``order``.
+
+    Same plan shape as ``global_rank``: a range-partitioned sort written to
+    the checkpoint folder, one total per partition on the driver, and a
+    running sum inside each partition (a window partitioned by the range
+    partition, so no task receives more than its range).  ``order`` must be
+    unique per row.
+    """
+    spark = df.sparkSession
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ordered = materialize(df.orderBy(*cols).withColumn("_mid", F.monotonically_increasing_id()))
+    with_pid = ordered.withColumn("_pid", F.shiftright("_mid", 33))
+    totals = (with_pid.groupBy("_pid").agg(F.sum(value).alias("_s")).orderBy("_pid").collect())
+    offsets, total = [], 0
+    for row in totals:
+        offsets.append((int(row["_pid"]), total))
+        total += int(row["_s"] or 0)
+    off = F.broadcast(spark.createDataFrame(offsets or [(0, 0)], "_pid long, _off long"))
+    w = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    return (with_pid.join(off, "_pid")
+            .withColumn(name, (F.col("_off") + F.coalesce(F.sum(value).over(w), F.lit(0))).cast("long"))
+            .drop("_pid", "_off", "_mid"))

@@ -81,3 +81,32 @@ def test_nearest_until_count(spark):
     out = K.nearest_until_count(boxes, counts, (0.0, 0.0), 7, first=2, growth=2).orderBy("dist").collect()
     assert [r["zone_id"] for r in out] == [0, 1, 2]
     assert [r["running"] for r in out] == [0, 3, 6]
+
+
+def test_nearest_until_count_inside_many_boxes(spark):
+    # made-up boxes: twelve nested boxes around the query (distance 0), then a row of far ones
+    rows = [(i, -1.0 - i, -1.0 - i, 1.0 + i, 1.0 + i) for i in range(12)]
+    rows += [(100 + i, 5.0 + i, 0.0, 5.5 + i, 1.0) for i in range(6)]
+    boxes = spark.createDataFrame(rows, "zone_id long, x0 double, y0 double, x1 double, y1 double")
+
+    def counts(near):
+        return near.select("zone_id", F.when(F.col("zone_id") < 100, F.lit(0)).otherwise(F.lit(2))
+                           .cast("long").alias("n"))
+
+    out = K.nearest_until_count(boxes, counts, (0.0, 0.0), 3, first=2).collect()
+    got = sorted((r["dist"], r["zone_id"], r["running"]) for r in out)
+    assert [g[1] for g in got] == list(range(12)) + [100, 101]
+    assert [g[2] for g in got] == [0] * 12 + [0, 2]
+
+
+def test_prefix_sum_equals_window(spark):
+    from pyspark.sql import Window
+    from tessera.operators.ranking import prefix_sum
+    # made-up rows with repeated order values (ties broken by id) and null values
+    rows = [(i, float(i % 17), None if i % 11 == 0 else i % 5) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, d double, n long").repartition(7)
+    got = sorted((r["id"], r["running"]) for r in prefix_sum(df, ["d", "id"], "n").collect())
+    w = Window.orderBy("d", "id").rowsBetween(Window.unboundedPreceding, -1)
+    want = sorted((r["id"], r["running"]) for r in df.withColumn(
+        "running", F.coalesce(F.sum("n").over(w), F.lit(0))).collect())
+    assert got == want
