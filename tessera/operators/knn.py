@@ -103,6 +103,9 @@ def vector_knn(vectors: DataFrame, q: Sequence[float], k: int, dims: int,
     return knn_by(vectors, G.vector_dist(coords, list(q), dims), k, tie, name="dist")
 
 
+SMALL_BATCH = 100_000  # boxes whose running sum one task may compute
+
+
 def nearest_until_count(boxes: DataFrame, counts: Callable[[DataFrame], DataFrame],
                         q: Sequence[float], k: int, key: str = "zone_id",
                         first: int = 256, growth: float = 2.0) -> DataFrame:
@@ -118,14 +121,14 @@ def nearest_until_count(boxes: DataFrame, counts: Callable[[DataFrame], DataFram
     sums inside it are the final ones; once its counts reach ``k`` no box
     outside it can qualify.  The first radius is the distance of the
     ``first``-th nearest box (an ordered limit of ``first`` rows); each next
-    one is ``growth`` times larger.  The running sum is a distributed prefix
-    sum (``tessera.operators.ranking.prefix_sum``).
+    one is ``growth`` times larger.  The running sum is a window in one task
+    for a batch of at most ``SMALL_BATCH`` boxes, and a distributed prefix
+    sum (``tessera.operators.ranking.prefix_sum``) beyond that.
     """
     from tessera.operators.ranking import prefix_sum
     check_k(k)
     qx, qy = float(q[0]), float(q[1])
     ranked = boxes.withColumn("dist", G.point_box_dist(qx, qy, "x0", "y0", "x1", "y1"))
-    total = ranked.count()
     r = (ranked.select("dist").orderBy("dist").limit(max(1, first)).agg(F.max("dist")).first()[0])
     if r is None:
         return ranked.withColumn("n", F.lit(0).cast("long")).withColumn("running", F.lit(0).cast("long"))
@@ -136,14 +139,18 @@ def nearest_until_count(boxes: DataFrame, counts: Callable[[DataFrame], DataFram
                  .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")))
         stats = batch.agg(F.count(F.lit(1)), F.sum("n")).first()
         held, reached = stats[0], stats[1] or 0
-        if held >= total or reached >= k:
+        if reached >= k:
             break
         # at least up to the next box, so a radius of 0 (q inside many boxes) still moves
         nxt = ranked.filter(F.col("dist") > F.lit(float(r))).agg(F.min("dist")).first()[0]
         if nxt is None:
             break
         r = max(r * growth, float(nxt))
-    out = prefix_sum(batch, [F.col("dist"), F.col(key)], "n", "running")
+    if held <= SMALL_BATCH:
+        w = Window.orderBy("dist", key).rowsBetween(Window.unboundedPreceding, -1)
+        out = batch.withColumn("running", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("long"))
+    else:
+        out = prefix_sum(batch, [F.col("dist"), F.col(key)], "n", "running")
     return out.filter(F.col("running") < k)
 
 
