@@ -21,7 +21,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +198,12 @@ class LibraryBpe(Bpe):
         return [token.id for token in self.model.tokenize(piece)]
 
 
+@cache
+def encoder(kind: type[Bpe], path: str) -> Bpe:
+    """One encoder per file and worker process, so that later tasks know the words of earlier ones."""
+    return kind(path)
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """An Arrow list column from encoded texts, without a Python object per id."""
     ends = np.cumsum([0, *map(len, encoded)]) // 4
@@ -212,7 +218,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     at a time, and sent on in small batches.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = Bpe(tokenizer)
+        bpe = encoder(Bpe, tokenizer)
         for batch in batches:
             for start in range(0, len(batch), ROWS_PER_BATCH):
                 part = batch.slice(start, ROWS_PER_BATCH)
