@@ -103,9 +103,6 @@ def vector_knn(vectors: DataFrame, q: Sequence[float], k: int, dims: int,
     return knn_by(vectors, G.vector_dist(coords, list(q), dims), k, tie, name="dist")
 
 
-SMALL_BATCH = 100_000  # boxes whose running sum one task may compute
-
-
 def nearest_until_count(boxes: DataFrame, counts: Callable[[DataFrame], DataFrame],
                         q: Sequence[float], k: int, key: str = "zone_id",
                         first: int = 256, growth: float = 2.0) -> DataFrame:
@@ -121,9 +118,8 @@ def nearest_until_count(boxes: DataFrame, counts: Callable[[DataFrame], DataFram
     sums inside it are the final ones; once its counts reach ``k`` no box
     outside it can qualify.  The first radius is the distance of the
     ``first``-th nearest box (an ordered limit of ``first`` rows); each next
-    one is ``growth`` times larger.  The running sum is a window in one task
-    for a batch of at most ``SMALL_BATCH`` boxes, and a distributed prefix
-    sum (``tessera.operators.ranking.prefix_sum``) beyond that.
+    one is ``growth`` times larger.  The running sum is a distributed prefix
+    sum (``tessera.operators.ranking.prefix_sum``).
     """
     from tessera.operators.ranking import prefix_sum
     check_k(k)
@@ -137,21 +133,14 @@ def nearest_until_count(boxes: DataFrame, counts: Callable[[DataFrame], DataFram
         n = counts(near)
         batch = (near.join(n, key, "left")
                  .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")))
-        stats = batch.agg(F.count(F.lit(1)), F.sum("n")).first()
-        held, reached = stats[0], stats[1] or 0
-        if reached >= k:
+        if (batch.agg(F.sum("n")).first()[0] or 0) >= k:
             break
         # at least up to the next box, so a radius of 0 (q inside many boxes) still moves
         nxt = ranked.filter(F.col("dist") > F.lit(float(r))).agg(F.min("dist")).first()[0]
         if nxt is None:
             break
         r = max(r * growth, float(nxt))
-    if held <= SMALL_BATCH:
-        w = Window.orderBy("dist", key).rowsBetween(Window.unboundedPreceding, -1)
-        out = batch.withColumn("running", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("long"))
-    else:
-        out = prefix_sum(batch, [F.col("dist"), F.col(key)], "n", "running")
-    return out.filter(F.col("running") < k)
+    return prefix_sum(batch, [F.col("dist"), F.col(key)], "n", "running").filter(F.col("running") < k)
 
 
 # ---------------------------------------------------------------------------
@@ -163,8 +152,7 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *,
              left_xy: tuple[str, str], right_cover: Callable[[float], Cover] | None = None,
              right_xy: tuple[str, str] | None = None,
              dist: Column, start_cell: float, growth: float = 4.0,
-             span: float | None = None, exclude_same: bool = False,
-             max_rounds: int = 40) -> DataFrame:
+             span: float | None = None, exclude_same: bool = False) -> DataFrame:
     """For each left row its k nearest right rows: ``left_key, rn, right_key, dist``.
 
     ``left_xy``/``right_xy`` are the two coordinates the grid is built on;
@@ -174,7 +162,9 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *,
     ``right_cover(s)`` may replace ``right_xy`` for rows that are boxes.
     Column names of the two sides must not collide.  ``span`` bounds every
     coordinate difference; once a cell is that large every right row is a
-    candidate and the remaining left rows are resolved.
+    candidate and the remaining left rows are resolved, so the rounds end.
+    ``span`` must be finite: rows with an infinite coordinate have no nearest
+    rows by distance and are left out by the callers.
     """
     check_k(k)
     spark = left.sparkSession
@@ -182,8 +172,8 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *,
     if k == 0:
         return spark.createDataFrame([], schema)
     lx, ly = left_xy
-    if span is None:
-        raise ValueError("span is required")
+    if span is None or not math.isfinite(span):
+        raise ValueError("a finite span is required")
     todo = materialize(left)
     # Every round scans the right side twice (hot cells, then the join); one
     # written copy replaces re-running its plan (a scan plus a de-duplication
@@ -192,9 +182,7 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *,
     results: list[DataFrame] = []
     size = max(float(start_cell), 1e-9)
     order = Window.partitionBy(left_key).orderBy(F.col("dist"), F.col(right_key))
-    for _ in range(max_rounds):
-        if todo.isEmpty():
-            break
+    while not todo.isEmpty():
         everything = size >= span
         rc = right_cover(size) if right_cover else Cover.point(*right_xy)
         cond = F.lit(True)

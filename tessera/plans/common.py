@@ -57,7 +57,7 @@ beacons_ok AS (
 AREAS_SQL = """
 areas_ok AS (
   SELECT area_id, ring FROM areas
-  WHERE ring IS NOT NULL AND len(ring) > 2
+  WHERE ring IS NOT NULL AND len(ring) > 3
     AND len(list_filter(ring, lambda v: v IS NULL OR v.x IS NULL OR v.y IS NULL
                              OR NOT isfinite(v.x) OR NOT isfinite(v.y))) = 0
     AND ring[1].x = ring[len(ring)].x AND ring[1].y = ring[len(ring)].y),

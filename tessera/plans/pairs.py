@@ -260,8 +260,10 @@ def _beacon_beacon(spark, root, d: float) -> DataFrame:
     size = suggest_size(_beacon_size(a, "a_") or 0.0, 2 * d, J.MIN_CELL)
     centre = G.point_dist(_c("a_cx"), _c("a_cy"), _c("b_cx"), _c("b_cy"))
     gapd = F.greatest(F.lit(0.0), centre - _c("a_r") - _c("b_r"))
-    cond = (_c("a_beacon_id") < _c("b_beacon_id")) & (gapd <= F.lit(float(d)))
-    pairs = grid_join(a, b, size, J.circle_cover("a_cx", "a_cy", "a_r", d),
+    # at d = 0 circles that just touch count, so the radii are added before they are compared
+    near = centre <= _c("a_r") + _c("b_r") if d == 0 else gapd <= F.lit(float(d))
+    cond = (_c("a_beacon_id") < _c("b_beacon_id")) & near
+    pairs = grid_join(a, b, size, J.circle_cover("a_cx", "a_cy", "a_r", d + 1e-9),
                       J.circle_cover("b_cx", "b_cy", "b_r"), cond)
     return pairs.withColumn("dist", gapd)
 
@@ -276,7 +278,7 @@ _BB = "sqrt((a.cx - b.cx) * (a.cx - b.cx) + (a.cy - b.cy) * (a.cy - b.cy))"
 BEACON_OVERLAP_JOIN_SQL = with_sql(BEACONS_SQL) + f"""
 SELECT a.beacon_id AS a_beacon_id, b.beacon_id AS b_beacon_id FROM beacons_ok a JOIN beacons_ok b
 ON a.beacon_id < b.beacon_id AND abs(a.cx - b.cx) <= a.r + b.r + 1e-9 AND abs(a.cy - b.cy) <= a.r + b.r + 1e-9
-WHERE greatest(0, {_BB} - a.r - b.r) <= 0"""
+WHERE {_BB} <= a.r + b.r"""
 
 
 def _zone_area(spark, root, d: float) -> DataFrame:

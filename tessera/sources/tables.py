@@ -156,7 +156,7 @@ def area_reason() -> Column:
     first, last = ring[0], F.element_at(ring, -1)
     closed = (first["x"] == last["x"]) & (first["y"] == last["y"])
     return (F.when(ring.isNull() | bad_vertex, F.lit("null"))
-            .when(n <= 2, F.lit("too_few"))
+            .when(n <= 3, F.lit("too_few"))
             .when(~closed, F.lit("not_closed")))
 
 

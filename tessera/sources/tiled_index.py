@@ -4,6 +4,7 @@ Layout under the index folder::
 
     <path>/data/tile=<t>/part-*.parquet   the rows, one folder per tile
     <path>/tiles/part-*.parquet           one row per tile: tile, n, x0, y0, x1, y1
+    <path>/schema/part-*.parquet          no rows, only the columns of the index
 
 The tile is a partition column, so a search that knows which tiles its box
 touches reads only those folders (partition pruning), and inside them the
@@ -46,7 +47,9 @@ def save_tiled(rows: DataFrame, path: str) -> None:
      .sortWithinPartitions("tile", "y", "_h")
      .drop("_h")
      .write.mode("errorifexists").partitionBy("tile").parquet(f"{path}/data"))
-    stored = rows.sparkSession.read.parquet(f"{path}/data")
+    # the schema is given because an index of no rows has no files to take it from
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/data")
+    rows.limit(0).write.mode("errorifexists").parquet(f"{path}/schema")
     boxes_of(stored, ["tile"]).write.mode("errorifexists").parquet(f"{path}/tiles")
 
 
@@ -60,7 +63,7 @@ def build_tiled(points: DataFrame, path: str, n_tiles: int = 64) -> DataFrame:
 
 def load_rows(spark: SparkSession, path: str) -> DataFrame:
     """Stored rows of an index; an error when the data folder is missing."""
-    return spark.read.parquet(f"{path}/data")
+    return spark.read.schema(spark.read.parquet(f"{path}/schema").schema).parquet(f"{path}/data")
 
 
 def load_tiles(spark: SparkSession, path: str) -> DataFrame:
@@ -108,6 +111,16 @@ def tiled_box_search(spark: SparkSession, path: str, lo: Sequence[float], hi: Se
     return rows.filter(F.col("tile").isin(tiles)).filter(pred)
 
 
+def tiled_circle_search(spark: SparkSession, path: str, q: Sequence[float], r: float) -> DataFrame:
+    """Rows within ``r`` of ``q`` with their ``dist``, reading only tiles whose box comes that near."""
+    from tessera.functions.geometry import point_dist
+    if r < 0:
+        raise ValueError("radius must be >= 0")
+    x, y, pad = float(q[0]), float(q[1]), r * (1 + 1e-9) + 1e-12
+    return (tiled_box_search(spark, path, (x - pad, y - pad), (x + pad, y + pad))
+            .withColumn("dist", point_dist("x", "y", x, y)).filter(F.col("dist") <= F.lit(float(r))))
+
+
 def tiled_knn(spark: SparkSession, path: str, q: Sequence[float], k: int,
               tie: Sequence[str] = ("point_id",)) -> DataFrame:
     """The k stored rows nearest ``q`` (ties by ``tie``), reading only nearby tiles.

@@ -110,9 +110,3 @@ def test_prefix_sum_equals_window(spark):
     want = sorted((r["id"], r["running"]) for r in df.withColumn(
         "running", F.coalesce(F.sum("n").over(w), F.lit(0))).collect())
     assert got == want
-
-
-def test_nearest_until_count_with_distributed_running_sum(spark, monkeypatch):
-    monkeypatch.setattr(K, "SMALL_BATCH", 0)
-    test_nearest_until_count(spark)
-    test_nearest_until_count_inside_many_boxes(spark)
