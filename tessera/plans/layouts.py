@@ -152,3 +152,21 @@ def tiled_knn(spark: SparkSession, root: str, q: Sequence[float] = QUERY_POINT,
         path = work_dir(spark, "tiled_index")
         TI.save_tiled(TI.tile_points(T.points(spark, root), n), path)
     return TI.tiled_knn(spark, path, q, k).select("point_id", "x", "y", "dist", "rn")
+
+
+def circle_search_tiled(spark: SparkSession, root: str, q: Sequence[float] = QUERY_POINT, r: float = 2.5005,
+                        n: int = 64, path: str | None = None) -> DataFrame:
+    """Valid points within ``r`` of ``q``, rim included, reading only the tiles that near.
+
+    Stores the valid points as an index of about ``n`` tiles first, unless
+    ``path`` already holds one.
+    """
+    if path is None:
+        path = work_dir(spark, "tiled_index")
+        TI.save_tiled(TI.tile_points(T.points(spark, root), n), path)
+    return TI.tiled_circle_search(spark, path, q, r).select("point_id", "x", "y", "dist")
+
+
+CIRCLE_SEARCH_TILED_SQL = with_sql(POINTS_SQL) + """,
+d AS (SELECT point_id, x, y, sqrt((x - 412.5) * (x - 412.5) + (y - 587.25) * (y - 587.25)) AS dist FROM points)
+SELECT * FROM d WHERE dist <= 2.5005"""

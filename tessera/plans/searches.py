@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import geometry as G
 from tessera.functions.cleaning import norm_text
 from tessera.operators import search as S
 from tessera.plans.common import (AREAS_SQL, POINTS_FULL_SQL, POINTS_SQL, QUERY_BOX,
@@ -217,3 +218,29 @@ def kind_counts_in_box(spark: SparkSession, root: str, lo: Sequence[float] = QUE
 KIND_COUNTS_IN_BOX_SQL = with_sql(POINTS_FULL_SQL) + """
 SELECT lower(trim(regexp_replace(kind, '^\\s+|\\s+$', '', 'g'))) AS kind, count(*) AS n
 FROM points WHERE x BETWEEN 400 AND 425 AND y BETWEEN 580 AND 595 GROUP BY 1"""
+
+
+def vector_radius_search(spark: SparkSession, root: str, q: Sequence[float] | None = None, r: float = 3.0,
+                         dims: int = 8) -> DataFrame:
+    """Vectors of finite values within ``r`` of ``q``, rim included, with their distance.
+
+    Without ``q`` the search starts from the vector with the smallest id.
+    """
+    if r < 0 or (q is not None and len(q) != dims):
+        raise ValueError(f"need a radius >= 0 and {dims} coordinates")
+    rows = T.vectors(spark, root, dims).filter(F.forall("coords", lambda v: F.abs(v) < float("inf")))
+    if q is None:
+        first = rows.select("coords").orderBy("vec_id").first()
+        if first is None:
+            return rows.select("vec_id", "grp", F.lit(0.0).alias("dist"))
+        q = first["coords"]
+    return (rows.select("vec_id", "grp", G.vector_dist("coords", list(q), dims).alias("dist"))
+            .filter(F.col("dist") <= F.lit(float(r))))
+
+
+VECTOR_RADIUS_SEARCH_SQL = """
+WITH v AS (SELECT * FROM vectors WHERE len(coords) = 8
+           AND len(list_filter(coords, lambda c: c IS NULL OR NOT isfinite(c))) = 0),
+q AS (SELECT coords AS q FROM v ORDER BY vec_id LIMIT 1),
+d AS (SELECT vec_id, grp, list_distance(coords, q) AS dist FROM v, q)
+SELECT * FROM d WHERE dist <= 3"""

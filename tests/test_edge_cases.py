@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import pairs
+from tessera.plans import pairs, searches
 from tessera.sources import tables as T
 from tessera.sources import tiled_index
 
@@ -37,3 +37,14 @@ def test_circle_search_of_an_index_reads_near_tiles_only(spark, scratch):
     want = {x + 50 * y for x in range(50) for y in range(50) if (x - 10) ** 2 + (y - 10) ** 2 <= 25}
     assert {r.point_id for r in found.collect()} == want and found.count() == len(want)
     assert len(tiled_index.tiles_touching(spark, scratch, (5, 5), (15, 15))) < 10
+
+
+def test_vectors_within_a_radius(spark, scratch):
+    rows = [(2, [0.0, 0.0]), (1, [3.0, 4.0]), (3, [0.0, 5.1]), (4, [float("inf"), 0.0]), (5, [0.0]), (6, None)]
+    (spark.createDataFrame(rows, "vec_id long, coords array<double>").withColumn("grp", F.lit("g"))
+     .write.parquet(f"{scratch}/vectors.parquet"))
+    found = searches.vector_radius_search(spark, scratch, q=(0.0, 0.0), r=5.0, dims=2)
+    assert sorted((r.vec_id, r.dist) for r in found.collect()) == [(1, 5.0), (2, 0.0)]
+    assert [r.vec_id for r in searches.vector_radius_search(spark, scratch, r=0.0, dims=2).collect()] == [1]
+    with pytest.raises(ValueError):
+        searches.vector_radius_search(spark, scratch, q=(0.0,), dims=2)
