@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.common import read_table, tokenizer_path
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000          # per cache; a worker process keeps them between its tasks
 CACHED_LENGTH = 64              # characters; longer words are encoded each time
 ROWS_PER_BATCH = 200
 
@@ -191,6 +191,7 @@ class LibraryBpe(Bpe):
     def __init__(self, path: str) -> None:
         super().__init__(path)
         self.model = Tokenizer.from_file(path).model
+        self.merges.clear()  # the library holds its own
 
     def merge(self, piece: str) -> list[int]:
         if not (piece.isascii() and piece.isalnum()):  # those stand for themselves
