@@ -12,26 +12,26 @@ in the cell holding the low corner of the intersection of the two cover
 boxes (the *reference point*), which both sides cover.  No distinct or extra
 shuffle is needed.
 
-Skew.  Equal or crowded positions put many rows into one cell.  When one
-side covers exactly one cell per row, cells of that side holding more than
-``hot_rows`` rows are split: their rows get a salt ``0 .. s-1`` from a hash
-of the row key, and the other side's rows for that cell are copied once per
-salt.  Finding hot cells is one aggregate whose collected result is bounded
-(at most ``max_hot_cells`` rows, each cell above ``hot_rows``).  Adaptive
-execution's skew-join splitting and its runtime broadcast of a small side
-apply on top.
+Skew.  Equal or crowded positions put many rows of both sides into one cell.
+``split_crowds`` counts both sides per cell and cuts every cell of more than
+``max_pairs`` candidate pairs into a grid of row shares, so that no share has
+much more than that.  The table of crowded cells is written and joined like
+any other; Spark broadcasts it when its size allows.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 2_000_000
-DEFAULT_MAX_HOT_CELLS = 10_000
+from tessera.session import materialize
+
+MAX_PAIRS = 200_000_000         # candidate pairs of one cell that are checked together
 
 
 @dataclass(frozen=True)
@@ -82,26 +82,59 @@ def _with_cells(df: DataFrame, cover: Cover, size: float, tag: str) -> DataFrame
                                                          cell_of(cover.y1, size)))))
 
 
-def hot_cells(cells: DataFrame, tag: str, hot_rows: int, max_hot_cells: int) -> list[tuple]:
-    """Cells holding more than ``hot_rows`` rows, hottest first, at most ``max_hot_cells``."""
-    rows = (cells.groupBy(f"{tag}cx", f"{tag}cy").count()
-            .filter(F.col("count") > hot_rows)
-            .orderBy(F.col("count").desc())
-            .limit(max_hot_cells)
-            .collect())
-    return [(r[0], r[1], int(math.ceil(r[2] / hot_rows))) for r in rows]
+def split_crowds(left: DataFrame, right: DataFrame, left_cell: list[str], right_cell: list[str],
+                 max_pairs: int, right_key: list[str] | None = None) -> tuple[DataFrame, DataFrame, list[Column]]:
+    """Both sides with crowded cells cut into shares, and the further join conditions that takes.
+
+    A crowded cell's left rows are dealt into ``_ls`` shares and its right
+    rows into ``_rs``.  Each row is copied once per share of the other side,
+    so every pair still meets exactly once.  The shares follow the sizes of
+    the sides, which keeps the copies fewest.
+    """
+    cell = [f"_h{i}" for i in range(len(left_cell))]
+
+    def tally(df: DataFrame, names: list[str], n_left: int) -> DataFrame:
+        return df.select(*[F.col(n).alias(h) for n, h in zip(names, cell, strict=True)],
+                         F.lit(n_left).alias("nl"), F.lit(1 - n_left).alias("nr"))
+
+    parts = F.ceil(F.col("nl").cast("double") * F.col("nr") / max_pairs)
+    crowds = (
+        tally(left, left_cell, 1).unionByName(tally(right, right_cell, 0)).groupBy(*cell)
+        .agg(F.sum("nl").alias("nl"), F.sum("nr").alias("nr")).withColumn("parts", parts).where("parts > 1")
+        .withColumn("_ls", F.least("parts", F.ceil(F.sqrt(F.col("parts") * F.col("nl") / F.col("nr")))))
+        .select(*cell, "_ls", F.ceil(F.col("parts") / F.col("_ls")).alias("_rs")))
+    if crowds.isEmpty():
+        return left, right, []
+    crowds = materialize(crowds)
+
+    def deal(df: DataFrame, names: list[str], key: list[str], tag: str, own: str, other: str) -> DataFrame:
+        same = all_of([F.col(n) == F.col(h) for n, h in zip(names, cell, strict=True)])
+        share = F.when(F.col(own) > 1, F.pmod(F.xxhash64(*key), F.col(own))).otherwise(F.lit(0))
+        return (df.join(crowds, same, "left").withColumn(f"{tag}{own}", share)
+                .withColumn(f"{tag}{other}", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)))
+                .drop(*cell, "_ls", "_rs"))
+
+    return (deal(left, left_cell, left.columns, "_l", "_ls", "_rs"),
+            deal(right, right_cell, right_key or right.columns, "_r", "_rs", "_ls"),
+            [F.col("_l_ls") == F.col("_r_ls"), F.col("_l_rs") == F.col("_r_rs")])
+
+
+SHARES = ["_l_ls", "_l_rs", "_r_ls", "_r_rs"]
+
+
+def all_of(conditions: list[Column]) -> Column:
+    return reduce(and_, conditions)
 
 
 def grid_join(left: DataFrame, right: DataFrame, size: float,
               left_cover: Cover, right_cover: Cover, condition: Column,
               right_key: list[str] | None = None, how: str = "inner",
-              hot_rows: int = DEFAULT_HOT_ROWS,
-              max_hot_cells: int = DEFAULT_MAX_HOT_CELLS) -> DataFrame:
+              max_pairs: int = MAX_PAIRS) -> DataFrame:
     """Rows of ``left`` x ``right`` satisfying ``condition``, via a grid equi join.
 
     Column names of the two sides must not collide.  ``condition`` refers to
-    the columns of both sides.  ``right_key`` names the columns hashed to salt
-    hot cells of the right side (used when the right cover is single-cell).
+    the columns of both sides.  ``right_key`` names the columns that tell right
+    rows apart when a crowded cell is split (all columns when not given).
     ``how='inner'`` only; outer results are built by the callers from pairs.
     """
     if size <= 0 or not math.isfinite(size):
@@ -111,37 +144,16 @@ def grid_join(left: DataFrame, right: DataFrame, size: float,
     lc = _with_cells(left, left_cover, size, "_l")
     rc = _with_cells(right, right_cover, size, "_r")
 
-    keys = [F.col("_lcx") == F.col("_rcx"), F.col("_lcy") == F.col("_rcy")]
-    if right_cover.single and right_key:
-        hot = hot_cells(rc, "_r", hot_rows, max_hot_cells)
-        if hot:
-            spark = left.sparkSession
-            hot_df = F.broadcast(spark.createDataFrame(
-                hot, "_hcx long, _hcy long, _salts int"))
-            rc = (rc.join(hot_df, (F.col("_rcx") == F.col("_hcx")) & (F.col("_rcy") == F.col("_hcy")), "left")
-                  .withColumn("_rsalt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                      F.pmod(F.xxhash64(*[F.col(k) for k in right_key]), F.col("_salts")).cast("int")))
-                  .drop("_hcx", "_hcy", "_salts"))
-            lc = (lc.join(hot_df, (F.col("_lcx") == F.col("_hcx")) & (F.col("_lcy") == F.col("_hcy")), "left")
-                  .withColumn("_lsalt", F.explode(F.sequence(
-                      F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-                  .drop("_hcx", "_hcy", "_salts"))
-            keys.append(F.col("_lsalt") == F.col("_rsalt"))
-
-    cond = keys[0]
-    for k in keys[1:]:
-        cond = cond & k
-    joined = lc.join(rc, cond & condition, "inner")
+    lc, rc, shares = split_crowds(lc, rc, ["_lcx", "_lcy"], ["_rcx", "_rcy"], max_pairs, right_key)
+    same_cell = [F.col("_lcx") == F.col("_rcx"), F.col("_lcy") == F.col("_rcy")]
+    joined = lc.join(rc, all_of([*same_cell, *shares, condition]), "inner")
 
     if not (left_cover.single or right_cover.single):
         ref_x = cell_of(F.greatest(F.col("_lbx"), F.col("_rbx")), size)
         ref_y = cell_of(F.greatest(F.col("_lby"), F.col("_rby")), size)
         joined = joined.filter((F.col("_lcx") == ref_x) & (F.col("_lcy") == ref_y))
 
-    helper = [c for c in joined.columns
-              if c in ("_lcx", "_lcy", "_rcx", "_rcy", "_lbx", "_lby", "_rbx", "_rby",
-                       "_lsalt", "_rsalt")]
-    return joined.drop(*helper)
+    return joined.drop("_lcx", "_lcy", "_rcx", "_rcy", "_lbx", "_lby", "_rbx", "_rby", *SHARES)
 
 
 def prefix(df: DataFrame, tag: str, keep: list[str] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
-from tessera.operators.grid import Cover, grid_join, suggest_size
+from tessera.operators.grid import MAX_PAIRS, SHARES, Cover, all_of, grid_join, split_crowds, suggest_size
 
 MIN_CELL = 1e-3
 
@@ -34,7 +34,7 @@ def point_distance_join(left: DataFrame, right: DataFrame, d: float, *,
     """Pairs of points with distance <= d, with the distance.
 
     The left side is grown by ``d``; the right side keeps one cell per row,
-    so crowded right cells can be salted.
+    so copies stay few.
     """
     if d < 0:
         raise ValueError("distance must be >= 0")
@@ -182,7 +182,7 @@ def vector_distance_join(left: DataFrame, right: DataFrame, d: float, *, left_co
                          right_coords: str, dims: int, right_key: list[str],
                          extra: Column | None = None, axes: list[int] | None = None,
                          grid_axes: int = 4, dist_name: str = "dist",
-                         hot_rows: int = 2_000_000, max_hot_cells: int = 10_000) -> DataFrame:
+                         max_pairs: int = MAX_PAIRS) -> DataFrame:
     """Pairs of ``dims``-dimensional vectors within ``d``, with the distance.
 
     A grid over several axes (by default the ``grid_axes`` of widest spread
@@ -192,8 +192,8 @@ def vector_distance_join(left: DataFrame, right: DataFrame, d: float, *, left_co
     at most d on every axis, so it meets in exactly one cell: no pair is
     found twice.  More axes mean more copies of the left side but far fewer
     candidates per cell than a two-axis projection, whose cells fill up as
-    the table grows.  Right cells holding more than ``hot_rows`` rows are
-    salted as in ``grid_join``.
+    the table grows.  Cells of more than ``max_pairs`` candidate pairs are
+    split as in ``grid_join``.
     """
     if d < 0:
         raise ValueError("distance must be >= 0")
@@ -210,39 +210,13 @@ def vector_distance_join(left: DataFrame, right: DataFrame, d: float, *, left_co
     rc = right
     for j, i in enumerate(axes):
         rc = rc.withColumn(f"_rc{j}", F.floor(F.get(rv, i) / F.lit(size)))
-    keys = [F.col(f"_lc{j}") == F.col(f"_rc{j}") for j in range(len(axes))]
-
-    cell_cols = [f"_rc{j}" for j in range(len(axes))]
-    hot = (rc.groupBy(*cell_cols).count().filter(F.col("count") > hot_rows)
-           .orderBy(F.col("count").desc()).limit(max_hot_cells).collect())
-    if hot:
-        spark = left.sparkSession
-        schema = ", ".join([f"_h{j} long" for j in range(len(axes))] + ["_salts int"])
-        hot_df = F.broadcast(spark.createDataFrame(
-            [(*r[:-1], int(-(-r[-1] // hot_rows))) for r in hot], schema))
-        on_r = [F.col(f"_rc{j}") == F.col(f"_h{j}") for j in range(len(axes))]
-        on_l = [F.col(f"_lc{j}") == F.col(f"_h{j}") for j in range(len(axes))]
-        drop = [f"_h{j}" for j in range(len(axes))] + ["_salts"]
-        rc = (rc.join(hot_df, _all(on_r), "left")
-              .withColumn("_rsalt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                  F.pmod(F.xxhash64(*[F.col(k) for k in right_key]), F.col("_salts")).cast("int")))
-              .drop(*drop))
-        lc = (lc.join(hot_df, _all(on_l), "left")
-              .withColumn("_lsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-              .drop(*drop))
-        keys.append(F.col("_lsalt") == F.col("_rsalt"))
+    left_cell, right_cell = [f"_lc{j}" for j in range(len(axes))], [f"_rc{j}" for j in range(len(axes))]
+    lc, rc, shares = split_crowds(lc, rc, left_cell, right_cell, max_pairs, right_key)
+    same_cell = [F.col(a) == F.col(b) for a, b in zip(left_cell, right_cell, strict=True)]
 
     dist = G.vector_dist(lv, rv, dims)
     cond = dist <= F.lit(float(d))
     if extra is not None:
         cond = cond & extra
-    helper = [f"_lc{j}" for j in range(len(axes))] + cell_cols + ["_lsalt", "_rsalt"]
-    joined = lc.join(rc, _all(keys) & cond, "inner")
-    return joined.drop(*[c for c in helper if c in joined.columns]).withColumn(dist_name, dist)
-
-
-def _all(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+    joined = lc.join(rc, all_of([*same_cell, *shares, cond]), "inner")
+    return joined.drop(*left_cell, *right_cell, *SHARES).withColumn(dist_name, dist)

@@ -1,4 +1,4 @@
-"""The grid equi join equals the brute-force theta join, also with salted hot cells."""
+"""The grid equi join equals the brute-force theta join, also where crowded cells are split."""
 
 import random
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators import joins as J
-from tessera.operators.grid import Cover, grid_join, prefix
+from tessera.operators.grid import Cover, all_of, grid_join, prefix, split_crowds
 
 
 def _points(spark, n, seed, crowd=0):
@@ -32,16 +32,27 @@ def test_point_distance_join_equals_cross_join(spark, d):
     assert len(got) == len(set(got))
 
 
-def test_salted_hot_cells_keep_every_pair(spark):
+def test_crowded_cells_keep_every_pair(spark):
     a = prefix(_points(spark, 100, 3, crowd=30), "a_")
     b = prefix(_points(spark, 200, 4, crowd=200), "b_")
     cond = G.point_dist("a_x", "a_y", "b_x", "b_y") <= 0.5
-    salted = grid_join(a, b, 1.0, Cover.grown_point("a_x", "a_y", 0.5), Cover.point("b_x", "b_y"), cond,
-                       right_key=["b_id"], hot_rows=10)
-    plain = grid_join(a, b, 1.0, Cover.grown_point("a_x", "a_y", 0.5), Cover.point("b_x", "b_y"), cond)
-    got = sorted(salted.select("a_id", "b_id").collect())
-    assert got == sorted(plain.select("a_id", "b_id").collect())
-    assert len(got) == len(set(got))
+    split = grid_join(a, b, 1.0, Cover.grown_point("a_x", "a_y", 0.5), Cover.point("b_x", "b_y"), cond,
+                      right_key=["b_id"], max_pairs=50)
+    got = sorted(split.select("a_id", "b_id").collect())
+    assert got == sorted(a.crossJoin(b).filter(cond).select("a_id", "b_id").collect())
+    assert split.columns == [*a.columns, *b.columns]
+
+
+def test_a_crowd_on_both_sides_is_split_by_its_pairs(spark):
+    # made-up rows: one cell with 600 x 900 rows, and one with a single row on each side
+    a = spark.range(601).select(F.col("id").alias("a_id"), (F.col("id") == 600).cast("long").alias("a_cell"))
+    b = spark.range(901).select(F.col("id").alias("b_id"), (F.col("id") == 900).cast("long").alias("b_cell"))
+    left, right, shares = split_crowds(a, b, ["a_cell"], ["b_cell"], 10_000)
+    pairs = left.join(right, all_of([F.col("a_cell") == F.col("b_cell"), *shares]))
+    sizes = [r["count"] for r in pairs.groupBy("a_cell", "_l_ls", "_l_rs").count().collect()]
+    assert sum(sizes) == 600 * 900 + 1 == pairs.select("a_id", "b_id").distinct().count()
+    assert max(sizes) < 2 * 10_000      # shares are dealt by hash, so they vary a little
+    assert left.count() < 600 * 12 and right.count() < 900 * 12
 
 
 def _boxes(spark, n, seed):
@@ -54,12 +65,13 @@ def _boxes(spark, n, seed):
     return spark.createDataFrame(rows, "id long, x0 double, y0 double, x1 double, y1 double")
 
 
-@pytest.mark.parametrize("size,d", [(1.0, 0.0), (3.0, 0.0), (1.0, 0.7)])
-def test_box_join_reports_each_pair_once(spark, size, d):
+@pytest.mark.parametrize("size,d,max_pairs", [(1.0, 0.0, 10**8), (3.0, 0.0, 20), (1.0, 0.7, 5)])
+def test_box_join_reports_each_pair_once(spark, size, d, max_pairs):
     a, b = prefix(_boxes(spark, 80, 5), "a_"), prefix(_boxes(spark, 90, 6), "b_")
     dist = G.box_box_dist(*[F.col(f"a_{c}") for c in ("x0", "y0", "x1", "y1")],
                           *[F.col(f"b_{c}") for c in ("x0", "y0", "x1", "y1")])
-    got = grid_join(a, b, size, J.box_cover("a_", d), J.box_cover("b_"), dist <= d).select("a_id", "b_id").collect()
+    got = grid_join(a, b, size, J.box_cover("a_", d), J.box_cover("b_"), dist <= d,
+                    max_pairs=max_pairs).select("a_id", "b_id").collect()
     brute = a.crossJoin(b).filter(dist <= d).select("a_id", "b_id").collect()
     assert sorted(got) == sorted(brute)
     assert len(got) == len(set(got))
@@ -99,8 +111,8 @@ def test_as_points_drops_unusable_rows(spark):
     assert str(rows[1]["x"]) == "0.0"
 
 
-@pytest.mark.parametrize("hot_rows", [2_000_000, 5])
-def test_vector_grid_join_equals_cross_join(spark, hot_rows):
+@pytest.mark.parametrize("max_pairs", [10**8, 25])
+def test_vector_grid_join_equals_cross_join(spark, max_pairs):
     # made-up 5-d vectors on a coarse lattice (equal vectors and exact-distance ties),
     # a crowded spot, and axes of very different spread
     rnd = random.Random(3)
@@ -112,7 +124,7 @@ def test_vector_grid_join_equals_cross_join(spark, hot_rows):
     b = v.select(F.col("id").alias("b_id"), F.col("c").alias("b_c"))
     got = sorted((r[0], r[1]) for r in J.vector_distance_join(
         a, b, 0.6, left_coords="a_c", right_coords="b_c", dims=5, right_key=["b_id"],
-        hot_rows=hot_rows).select("a_id", "b_id").collect())
+        max_pairs=max_pairs).select("a_id", "b_id").collect())
     brute = (a.crossJoin(b).filter(G.vector_dist("a_c", "b_c", 5) <= 0.6).select("a_id", "b_id"))
     assert got == sorted((r[0], r[1]) for r in brute.collect())
     assert J.widest_axes(b, "b_c", 5, 2) == [0, 4]
