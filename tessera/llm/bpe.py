@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.common import read_table, tokenizer_path
+from tessera.llm.common import bound_batches, read_table, tokenizer_path
 
 CACHED_WORDS = 200_000          # per cache; a worker process keeps them between its tasks
 CACHED_LENGTH = 64              # characters; longer words are encoded each time
@@ -227,6 +227,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
                 decoded = pa.array([bpe.decode(array("I", x).tolist()) for x in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), id_lists(ids), decoded], ["id", "ids", "decoded"])
 
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col), F.col(text_col))
             .mapInArrow(encode, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_col))

@@ -13,12 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Hand texts to Python tasks in batches of about ``size``, unless the session sets its own.
+
+    Spark's usual batches of 64 MB exist several times over on their way into
+    a task, which small executors have no room for.
+    """
+    if spark.conf.get(BATCH_SIZE, None) is None:
+        spark.conf.set(BATCH_SIZE, size)
+
+
 def held_out(id_col: str) -> Column:
     """True for the third of the ids that no model learns from; a null id counts as held out."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(True))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, held_out, id_share, read_table
+from tessera.llm.common import bound_batches, free_name, held_out, id_share, read_table
 
 ORDER = 3                       # bytes of context
 DOCS_PER_LANGUAGE = 1500        # expected size of the training sample of one language
@@ -155,6 +155,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def language_of(text: Column, trees: ContextTrees) -> Column:
     """A struct (lang_pred, score) for each text, evaluated once per row."""
     spark = SparkSession.active()
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(trees)
 
     @F.pandas_udf(SCORE_SCHEMA)

@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import LibraryBpe, encoder
-from tessera.llm.common import read_table, tokenizer_path
+from tessera.llm.common import bound_batches, read_table, tokenizer_path
 from tessera.session import materialize
 
 CAPACITY = 1024
 END_ID = 2
 NEARLY_FULL = 0.99              # share of the capacity from which a sequence is final
 BUFFER_IDS = 8_000_000          # ids a task packs at a time
+PIECES_PER_BATCH = 2_000        # pieces a task hands back at a time
 GROUP_ITEMS = 100_000           # underfull sequences that meet in one task
 
 
@@ -68,6 +69,7 @@ def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
 
 def pack_in_tasks(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Pieces with their ids and their place in a sequence of the task that read them."""
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     names = ["id", "piece", "start", "length", "ids", "bin", "offset", "fill"]
     end = array("I", [end_id]).tobytes()
@@ -77,13 +79,18 @@ def pack_in_tasks(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, i
         pieces: list[tuple] = []
         held = 0
 
-        def flush() -> tuple[int, pa.RecordBatch]:
-            keys, numbers, starts, lengths, ids = zip(*pieces, strict=True)
-            bins, offsets, fill = best_fit(np.array(lengths), capacity)
-            return len(fill), pa.RecordBatch.from_arrays(
-                [pa.array(keys, key_type), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(lengths, pa.int64()), pa.array(ids, pa.binary()), pa.array(bins + next_bin),
-                 pa.array(offsets), pa.array(np.array(fill)[bins])], names)
+        def flush() -> Iterator[pa.RecordBatch]:
+            nonlocal pieces, held, next_bin
+            bins, offsets, fill = best_fit(np.array([p[3] for p in pieces]), capacity)
+            filled = np.array(fill)[bins]
+            for at in range(0, len(pieces), PIECES_PER_BATCH):
+                part = slice(at, at + PIECES_PER_BATCH)
+                keys, numbers, starts, lengths, ids = zip(*pieces[part], strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys, key_type), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()),
+                     pa.array(lengths, pa.int64()), pa.array(ids, pa.binary()), pa.array(bins[part] + next_bin),
+                     pa.array(offsets[part]), pa.array(filled[part])], names)
+            pieces, held, next_bin = [], 0, next_bin + len(fill)
 
         for batch in batches:
             key_type = batch.column(0).type
@@ -93,11 +100,9 @@ def pack_in_tasks(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, i
                     pieces.append((key, number, start, length, ids[4 * start:4 * (start + length)]))
                 held += len(ids) // 4
                 if held >= BUFFER_IDS:
-                    used, out = flush()
-                    yield out
-                    pieces, held, next_bin = [], 0, next_bin + used
+                    yield from flush()
         if pieces:
-            yield flush()[1]
+            yield from flush()
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
         pack, f"id {kind}, piece int, start long, length long, ids binary, bin long, offset long, fill long")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, held_out, read_table
+from tessera.llm.common import bound_batches, free_name, held_out, read_table
 from tessera.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -99,6 +99,7 @@ def isotonic(mean: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality") -> QualityModel:
     """Fit on every labelled document outside the held-out third; null labels are ignored."""
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("array<double>")
     def describe(texts: pd.Series) -> pd.Series:
@@ -142,7 +143,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 def quality_of(text: Column, model: QualityModel) -> Column:
     """The quality score of each text, evaluated once per row."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    spark = SparkSession.active()
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

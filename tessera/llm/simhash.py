@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, read_table
+from tessera.llm.common import bound_batches, free_name, read_table
 from tessera.session import materialize
 
 SHINGLE_WORDS = 4
@@ -52,6 +52,8 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprint_of(text: Column, shingle_words: int) -> Column:
+    bound_batches(SparkSession.active())
+
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import LibraryBpe, encoder
-from tessera.llm.common import read_table, tokenizer_path
+from tessera.llm.common import bound_batches, read_table, tokenizer_path
 from tessera.plans.common import work_dir
 
 BLOCK_IDS = 16_384
@@ -56,6 +56,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     that id alone.  Null ids come first, rows that repeat an id follow each
     other ordered by text.  No rows make an empty set of files.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     end = np.uint32(end_id).tobytes()
     names = ["shard", "chunk", "n_tokens", "ids", "lengths", "planes"]
