@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.common import bound_batches, read_table, tokenizer_path
 
-CACHED_WORDS = 200_000          # per cache; a worker process keeps them between its tasks
+CACHED_WORDS = 400_000          # per cache; a worker process keeps them between its tasks
 CACHED_LENGTH = 64              # characters; longer words are encoded each time
 ROWS_PER_BATCH = 200
 
