@@ -6,8 +6,11 @@ of all its words.  Words are counted over the whole corpus.  The most frequent
 ones are predicted as themselves, the others as one of ``CLASSES`` hash classes,
 within which every word the corpus holds is taken as equally likely.
 
-The network learns in one task from a bounded, repeatable sample of documents;
-its weights are a few hundred kilobytes, and scoring happens where the text is.
+The network learns from every document.  Documents are dealt evenly over tasks,
+more of them the larger the corpus, and over ``ROUNDS`` rounds.  In each round
+every task goes on from the shared weights with its documents of that round, and
+the mean of what the tasks arrive at is shared next.  The weights are a few
+hundred kilobytes, and scoring happens where the text is.
 """
 
 from __future__ import annotations
@@ -19,20 +22,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import id_share, read_table
+from tessera.llm.common import read_table
 
 FREQUENT = 192                  # words with an output of their own
 CLASSES = 64                    # hash classes of all other words
 REACH = 3                       # words seen on either side
 HIDDEN = 32
-TRAINING_DOCS = 3_000           # expected size of the training sample
-TRAINING_WORDS = 3_000_000      # training stops after so many words
+ROUNDS = 4                      # times the tasks' weights are brought together
+TASK_WORDS = 2_000_000          # expected words that one task learns from in all rounds
+BLOCK = 500_000                 # words a task mixes before it learns from them
 BATCH = 1024
 RATE = 0.1
-WIDTH = FREQUENT + CLASSES
+UNIT = 2.0 ** -32               # weights are summed in whole units, so that the order of the sum is free
+WIDTH = FREQUENT + CLASSES      # tokens fit in a byte
 OFFSETS = [*range(-REACH, 0), *range(1, REACH + 1)]
 
 
@@ -43,10 +49,11 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """Hashes of the frequent words in ascending order, and the log of each class's number of words."""
+    """Hashes of the frequent words in ascending order, the log of each class's number of words, words in all."""
 
     frequent: np.ndarray
     log_sizes: np.ndarray
+    n_words: int
 
     def tokens(self, text: str | None) -> np.ndarray:
         hashes = word_hashes(text)
@@ -60,48 +67,62 @@ class Vocabulary:
 class WindowNetwork:
     """Tables of hidden inputs per neighbour position, a tanh layer, and a softmax over words and classes."""
 
-    def __init__(self, weights: list[np.ndarray] | None = None) -> None:
+    def __init__(self, weights: list[np.ndarray] | None = None, squares: list[np.ndarray] | None = None) -> None:
         dice = np.random.default_rng(11)
         self.weights = weights or [
             dice.normal(0, 0.1, (len(OFFSETS), WIDTH + 1, HIDDEN)).astype(np.float32), np.zeros(HIDDEN, np.float32),
             dice.normal(0, 0.1, (HIDDEN, WIDTH)).astype(np.float32), np.zeros(WIDTH, np.float32)]
-        self.squares = [np.full_like(w, 1e-6) for w in self.weights]
+        self.squares = squares or [np.full_like(w, 1e-6) for w in self.weights]
 
     @staticmethod
     def windows(tokens: np.ndarray) -> np.ndarray:
         """Neighbours of every position; ``WIDTH`` stands for places outside the text."""
-        padded = np.pad(tokens, REACH, constant_values=WIDTH)
+        padded = np.pad(tokens.astype(np.int16), REACH, constant_values=WIDTH)
         return np.stack([padded[REACH + o:REACH + o + len(tokens)] for o in OFFSETS])
 
     def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities for columns of neighbours."""
+        """Hidden values, a row per column of neighbours, and logits below 0, a column for each."""
         table, bias, out, out_bias = self.weights
-        hidden = np.tanh(sum(table[i][row] for i, row in enumerate(near)) + bias)
-        logits = hidden @ out + out_bias
-        logits -= logits.max(1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
+        hidden = np.tanh(sum(table[i].take(row, 0) for i, row in enumerate(near)) + bias)
+        logits = out.T @ hidden.T
+        logits += out_bias[:, None]
+        logits -= logits.max(0)
+        return hidden, logits
 
     def log_probs(self, tokens: np.ndarray) -> np.ndarray:
         """Log-probability of every token given its neighbours."""
         near, parts = self.windows(tokens), []
-        for at in range(0, len(tokens), 8 * BATCH):
-            _, logs = self.forward(near[:, at:at + 8 * BATCH])
-            parts.append(logs[np.arange(len(logs)), tokens[at:at + 8 * BATCH]])
+        for at in range(0, len(tokens), BATCH):
+            _, logits = self.forward(near[:, at:at + BATCH])
+            own = logits[tokens[at:at + BATCH], np.arange(logits.shape[1])]
+            parts.append(own - np.log(np.exp(logits, out=logits).sum(0)))
         return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
     def learn(self, near: np.ndarray, target: np.ndarray) -> None:
         """One AdaGrad step on a batch."""
-        hidden, logs = self.forward(near)
-        error = np.exp(logs)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
-        back = (error @ self.weights[2].T) * (1 - hidden * hidden)
-        inputs = np.stack([(row[:, None] == np.arange(WIDTH + 1)).astype(np.float32).T @ back for row in near])
+        hidden, error = self.forward(near)
+        total = np.exp(error, out=error).sum(0)
+        error[target, np.arange(len(target))] -= total
+        scale = 1 / (total * len(target))
+        back = (self.weights[2] @ error) * scale * (1 - hidden * hidden).T
+        table = self.weights[0]
+        places = (near + np.arange(len(near))[:, None] * table.shape[1]).ravel()
+        inputs = np.stack([np.bincount(places, np.tile(row, len(near)), len(near) * table.shape[1])
+                           for row in back.astype(np.float64)], 1).astype(np.float32).reshape(table.shape)
         for weight, square, slope in zip(self.weights, self.squares,
-                                         (inputs, back.sum(0), hidden.T @ error, error.sum(0)), strict=True):
+                                         (inputs, back.sum(1), (error @ (hidden * scale[:, None])).T, error @ scale),
+                                         strict=True):
             square += slope * slope
             weight -= RATE * slope / np.sqrt(square)
 
+    def study(self, texts: list[np.ndarray]) -> None:
+        """Learn once from every token of some texts, in mixed order."""
+        near, target = np.concatenate([self.windows(t) for t in texts], 1), np.concatenate(texts)
+        order = np.random.default_rng(5).permutation(len(target))
+        for at in range(0, len(order), BATCH):
+            pick = order[at:at + BATCH]
+            self.learn(near[:, pick], target[pick])
+
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(word, n) rows, summed within each batch."""
@@ -117,46 +138,62 @@ def fit_vocabulary(docs: DataFrame, text_col: str = "text") -> Vocabulary:
               .groupBy("word").agg(F.sum("n").alias("n")).persist())
     top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     unsigned = F.pmod(F.col("word"), F.lit(CLASSES))  # 2 ** 64 is a multiple of CLASSES
-    sizes = {r[0]: r[1] for r in counts.groupBy(unsigned).count().collect()}
+    classes = counts.groupBy(unsigned).agg(F.count("*"), F.sum("n")).collect()
     counts.unpersist()
-    return Vocabulary(np.sort(np.array(top, np.int64)), np.log([max(sizes.get(i, 1), 1) for i in range(CLASSES)]))
+    sizes = {r[0]: r[1] for r in classes}
+    return Vocabulary(np.sort(np.array(top, np.int64)), np.log([max(sizes.get(i, 1), 1) for i in range(CLASSES)]),
+                      sum(r[2] for r in classes))
 
 
-def fit_network(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
-                training_docs: int = TRAINING_DOCS) -> WindowNetwork:
-    """Train on whole documents picked by a hash of their id, about ``training_docs`` of them."""
+def fit_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
+                task_words: int = TASK_WORDS) -> WindowNetwork:
+    """Train on every word of ``docs``, in tasks of about ``task_words`` words each."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [vocabulary.tokens(t.as_py()).astype(np.int16).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["id", "tokens"])
+            tokens = [vocabulary.tokens(t.as_py()).astype(np.uint8).tobytes() for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary())], ["tokens"])
+
+    mixed = F.xxhash64("tokens")
+    texts = (docs.select(text_col).mapInArrow(tokenize, "tokens binary").where(F.length("tokens") > 0)
+             .repartition(-(-vocabulary.n_words // task_words) or 1).sortWithinPartitions(mixed, "tokens")
+             .withColumn("turn", F.pmod(mixed, F.lit(ROUNDS))).persist(StorageLevel.DISK_ONLY))
+    network = WindowNetwork()
+    for turn in range(ROUNDS):
+        network = train_round(texts.where(F.col("turn") == turn).select("tokens"), network)
+    texts.unpersist()
+    return network
+
+
+def train_round(texts: DataFrame, network: WindowNetwork) -> WindowNetwork:
+    """The mean of the networks that the tasks of ``texts`` make of ``network``, each from all its rows."""
+    shared = texts.sparkSession.sparkContext.broadcast((network.weights, network.squares))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, near, target, seen = WindowNetwork(), [], [], 0
+        own = WindowNetwork(*([a.copy() for a in arrays] for arrays in shared.value))
+        waiting, size, seen = [], 0, False
         for batch in batches:
-            for text in batch.column(1):
-                tokens = np.frombuffer(text.as_py(), np.int16).astype(np.int64)
-                near.append(network.windows(tokens))
-                target.append(tokens)
-                seen += len(tokens)
-                if seen >= TRAINING_WORDS:
-                    break
+            for text in batch.column(0):
+                waiting.append(np.frombuffer(text.as_py(), np.uint8))
+                size, seen = size + len(waiting[-1]), True
+                if size >= BLOCK:
+                    own.study(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            own.study(waiting)
         if seen:
-            near, target = np.concatenate(near, 1), np.concatenate(target)
-            order = np.random.default_rng(5).permutation(len(target))
-            for at in range(0, len(order), BATCH):
-                pick = order[at:at + BATCH]
-                network.learn(near[:, pick], target[pick])
-        yield pa.RecordBatch.from_arrays([pa.array([[w.tobytes() for w in network.weights]], pa.list_(pa.binary()))], ["weights"])
-
-    share = training_docs / max(docs.count(), 1)
-    rows = (docs.where(id_share(id_col, share)).select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(tokenize, "id string, tokens binary")
-            .repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "tokens")
-            .mapInArrow(train, "weights array<binary>").collect())
-    if not rows:
-        return WindowNetwork()
-    return WindowNetwork([np.frombuffer(bytes(b), np.float32).reshape(w.shape).copy()
-                          for b, w in zip(rows[0].weights, WindowNetwork().weights, strict=True)])
+            values = np.concatenate([a.ravel() for a in own.weights + own.squares]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)),
+                                              pa.array(np.rint(values / UNIT).astype(np.int64))], ["place", "units"])
+
+    means = (texts.mapInArrow(train, "place int, units long").groupBy("place")
+             .agg((F.sum("units") / F.count("*")).alias("mean")).toPandas().sort_values("place"))
+    shared.unpersist()
+    if means.empty:
+        return network
+    arrays = network.weights + network.squares
+    parts = np.split((means["mean"].to_numpy() * UNIT).astype(np.float32), np.cumsum([a.size for a in arrays])[:-1])
+    arrays = [part.reshape(a.shape) for part, a in zip(parts, arrays, strict=True)]
+    return WindowNetwork(arrays[:len(network.weights)], arrays[len(network.weights):])
 
 
 def score_fluency(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, id_col: str = "doc_id",

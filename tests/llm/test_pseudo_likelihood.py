@@ -41,6 +41,32 @@ def test_texts_in_order_score_above_shuffled_ones(spark, monkeypatch):
     assert rows[6].n_words > 90_000
 
 
+def test_every_document_is_learned_from_in_several_tasks(spark, monkeypatch):
+    docs = docs_frame(spark, [f"w{i} " * (i % 7) for i in range(400)])
+    words, trained, sizes = lm.fit_vocabulary(docs), lm.train_round, []
+
+    def count_round(texts, network):
+        sizes.extend(texts.rdd.mapPartitions(lambda rows: [sum(len(r.tokens) for r in rows)]).collect())
+        return trained(texts, network)
+
+    monkeypatch.setattr(lm, "train_round", count_round)
+    net = lm.fit_network(docs, words, task_words=300)
+    assert sum(sizes) == words.n_words == sum(i % 7 for i in range(400))
+    assert sum(n > 0 for n in sizes) == 4 * lm.ROUNDS
+    assert all(np.isfinite(w).all() for w in net.weights)
+
+
+def test_a_round_ends_with_the_mean_of_its_tasks(spark):
+    texts = [bytes([i, i + 1, i + 2] * 20) for i in range(2)]
+    frame = spark.createDataFrame([(bytearray(t),) for t in texts], "tokens binary").repartition(2)
+    got, own = lm.train_round(frame, lm.WindowNetwork()), []
+    for text in texts:
+        own.append(lm.WindowNetwork())
+        own[-1].study([np.frombuffer(text, np.uint8)])
+    for mean, one, two in zip(got.weights, own[0].weights, own[1].weights, strict=True):
+        assert np.allclose(mean, (one + two) / 2, atol=1e-5)
+
+
 def test_empty_table(spark):
     docs = docs_frame(spark, ["x"]).limit(0)
     words = lm.fit_vocabulary(docs)
