@@ -4,7 +4,8 @@ A small network sees the ``REACH`` words on both sides of a masked position and
 predicts the word there; a document's score is the sum of the log-probabilities
 of all its words.  Words are counted over the whole corpus.  The most frequent
 ones are predicted as themselves, the others as one of ``CLASSES`` hash classes,
-within which every word the corpus holds is taken as equally likely.
+times the word's own share of its class in the corpus.  Tasks know the counts of
+common words; those of all other words stay a Spark table, joined by word hash.
 
 The network learns from every document.  Documents are dealt evenly over tasks,
 more of them the larger the corpus, and over ``ROUNDS`` rounds.  In each round
@@ -30,6 +31,7 @@ from tessera.llm.common import read_table
 
 FREQUENT = 192                  # words with an output of their own
 CLASSES = 64                    # hash classes of all other words
+COMMON = 2_000_000              # tasks know the counts of words with more than one in so many places
 REACH = 3                       # words seen on either side
 HIDDEN = 32
 ROUNDS = 4                      # times the tasks' weights are brought together
@@ -37,7 +39,7 @@ TASK_WORDS = 2_000_000          # expected words that one task learns from in al
 BLOCK = 500_000                 # words a task mixes before it learns from them
 BATCH = 1024
 RATE = 0.1
-UNIT = 2.0 ** -32               # weights are summed in whole units, so that the order of the sum is free
+UNIT = 2.0 ** -32               # sums over tasks are in whole units, so that their order is free
 WIDTH = FREQUENT + CLASSES      # tokens fit in a byte
 OFFSETS = [*range(-REACH, 0), *range(1, REACH + 1)]
 
@@ -49,20 +51,38 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """Hashes of the frequent words in ascending order, the log of each class's number of words, words in all."""
+    """Word counts of a corpus; word hashes are in ascending order."""
 
-    frequent: np.ndarray
-    log_sizes: np.ndarray
+    frequent: np.ndarray        # words with an output of their own
+    log_totals: np.ndarray      # log of each class's occurrences, and one for a word the corpus lacks
     n_words: int
+    common: np.ndarray
+    log_counts: np.ndarray      # of the common words
+    counts: DataFrame | None    # (word, n) of all words, persisted; not sent to tasks
 
-    def tokens(self, text: str | None) -> np.ndarray:
-        hashes = word_hashes(text)
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"counts": None}
+
+    def tokens_of(self, hashes: np.ndarray) -> np.ndarray:
         other = FREQUENT + (hashes.view(np.uint64) % np.uint64(CLASSES)).astype(np.int64)
         if not len(self.frequent):
             return other
         at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
         return np.where(self.frequent[at] == hashes, at, other)
 
+    def tokens(self, text: str | None) -> np.ndarray:
+        return self.tokens_of(word_hashes(text))
+
+    def class_shares(self, hashes: np.ndarray, tokens: np.ndarray) -> tuple[float, np.ndarray]:
+        """Summed logs of the words' shares of their classes, taking words that are not common as seen once, and those words."""
+        in_class = tokens >= FREQUENT
+        hashes, total = hashes[in_class], -self.log_totals[tokens[in_class] - FREQUENT].sum()
+        if not len(self.common):
+            return total, hashes
+        at = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
+        known = self.common[at] == hashes
+        return total + self.log_counts[at[known]].sum(), hashes[~known]
+
 
 class WindowNetwork:
     """Tables of hidden inputs per neighbour position, a tanh layer, and a softmax over words and classes."""
@@ -132,17 +152,20 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64))], ["word", "n"])
 
 
-def fit_vocabulary(docs: DataFrame, text_col: str = "text") -> Vocabulary:
-    """Counts over every word of ``docs``; only the frequent words and the class sizes reach the driver."""
+def fit_vocabulary(docs: DataFrame, text_col: str = "text", common: int = COMMON) -> Vocabulary:
+    """Counts over every word of ``docs``; only words with more than one in ``common`` places reach the driver."""
     counts = (docs.select(text_col).mapInArrow(count_words, "word long, n long")
-              .groupBy("word").agg(F.sum("n").alias("n")).persist())
-    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+              .groupBy("word").agg(F.sum("n").alias("n")).persist(StorageLevel.DISK_ONLY))
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    frequent = top["word"].to_numpy(np.int64)
     unsigned = F.pmod(F.col("word"), F.lit(CLASSES))  # 2 ** 64 is a multiple of CLASSES
-    classes = counts.groupBy(unsigned).agg(F.count("*"), F.sum("n")).collect()
-    counts.unpersist()
-    sizes = {r[0]: r[1] for r in classes}
-    return Vocabulary(np.sort(np.array(top, np.int64)), np.log([max(sizes.get(i, 1), 1) for i in range(CLASSES)]),
-                      sum(r[2] for r in classes))
+    sizes = {r[0]: r[1] for r in counts.groupBy(unsigned).agg(F.sum("n")).collect()}
+    n_words = sum(sizes.values())
+    known = counts.where(F.col("n") > n_words / common).toPandas().sort_values("word")
+    words, n = known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
+    own = np.bincount((frequent.view(np.uint64) % np.uint64(CLASSES)).astype(np.int64), top["n"], CLASSES)
+    totals = np.array([sizes.get(i, 0) for i in range(CLASSES)]) - own + 1
+    return Vocabulary(frequent, np.log(totals), n_words, words, np.log(n), counts)
 
 
 def fit_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
@@ -205,18 +228,31 @@ def score_fluency(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwor
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.weights))
 
-    @F.pandas_udf("n_words long, log_likelihood double")
+    @F.pandas_udf("n_words long, log_likelihood double, rare array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         words, net = shared.value[0], WindowNetwork(shared.value[1])
         rows = []
         for text in texts:
-            tokens = words.tokens(text)
-            rare = tokens[tokens >= FREQUENT] - FREQUENT
-            rows.append((len(tokens), float(net.log_probs(tokens).sum(dtype=np.float64) - words.log_sizes[rare].sum())))
-        return pd.DataFrame(rows, columns=["n_words", "log_likelihood"])
-
-    return (docs.select(F.col(id_col), score(F.col(text_col)).alias("found")).select(id_col, "found.*")
-            .withColumn("mean_log_prob", F.expr("log_likelihood / nullif(n_words, 0)")))
+            hashes = word_hashes(text)
+            tokens = words.tokens_of(hashes)
+            shares, rare = words.class_shares(hashes, tokens)
+            rows.append((len(tokens), float(net.log_probs(tokens).sum(dtype=np.float64) + shares), rare))
+        return pd.DataFrame(rows, columns=["n_words", "log_likelihood", "rare"])
+
+    # Each text becomes one row with its id and sums, at place 0, and one for each word still to be looked up.
+    first = F.col("at") == 0
+    places = (docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
+                          score.asNondeterministic()(F.col(text_col)).alias("found"))
+              .select("id", "row", "found", F.posexplode(F.concat(F.array("row"), "found.rare")).alias("at", "word"))
+              .select("row", "word", first.alias("first"), F.when(first, F.col("id")).alias("id"),
+                      F.when(first, F.col("found.n_words")).alias("n_words"),
+                      F.when(first, F.col("found.log_likelihood")).alias("log_likelihood")))
+    units = F.when(~F.col("first"), F.round(F.log("n") / UNIT).cast("long"))
+    return (places.join(vocabulary.counts, "word", "left").groupBy("row")
+            .agg(F.first("id", ignorenulls=True).alias(id_col), F.max("n_words").alias("n_words"),
+                 (F.max("log_likelihood") + F.coalesce(F.sum(units), F.lit(0)) * UNIT).alias("log_likelihood"))
+            .select(id_col, "n_words", "log_likelihood",
+                    F.expr("log_likelihood / nullif(n_words, 0)").alias("mean_log_prob")))
 
 
 def judge_fluency(spark: SparkSession, folder: str) -> DataFrame:

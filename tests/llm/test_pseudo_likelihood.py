@@ -67,6 +67,25 @@ def test_a_round_ends_with_the_mean_of_its_tasks(spark):
         assert np.allclose(mean, (one + two) / 2, atol=1e-5)
 
 
+def test_words_of_a_class_score_by_their_own_counts(spark):
+    counts = {f"top{i}": 50 for i in range(lm.FREQUENT)} | {f"word{i}": 1 + i % 40 for i in range(300)}
+    docs = docs_frame(spark, [f"{word} " * n for word, n in counts.items()])
+    tested = [*counts, "missing", "word7 word8 word7"]
+    net, found = lm.WindowNetwork(), []
+    for common in (10 ** 9, 500, 1):  # all counts known to tasks, some, none but by the join
+        words = lm.fit_vocabulary(docs, common=common)
+        rows = lm.score_fluency(docs_frame(spark, tested), words, net).collect()
+        found.append([r.log_likelihood for r in sorted(rows)])
+    assert np.allclose(found[0], found[1]) and np.allclose(found[0], found[2])
+
+    token = {word: int(words.tokens(word)[0]) for word in tested[:-1]}
+    for word, got in zip(tested[:-1], found[0], strict=False):
+        share = 1.0
+        if token[word] >= lm.FREQUENT:
+            share = counts.get(word, 1) / (1 + sum(n for w, n in counts.items() if token[w] == token[word]))
+        assert got == pytest.approx(net.log_probs(np.array([token[word]]))[0] + np.log(share), rel=1e-5)
+
+
 def test_empty_table(spark):
     docs = docs_frame(spark, ["x"]).limit(0)
     words = lm.fit_vocabulary(docs)
