@@ -7,7 +7,9 @@ pays the escape ``-log2(distinct / (total + distinct))`` and asks the next
 shorter context, down to a uniform byte.  The statistics are frozen after
 training, so the cost of a byte depends on its context alone, and a text's
 code length under each language is the sum over its distinct (context, byte)
-grams times their counts.  The language with the shortest code wins.
+grams times their counts.  The language with the shortest code wins.  A text whose
+shortest code is still far longer than that of the language's own documents is in
+none of the languages.
 
 The trees are learned from a bounded, repeatable sample of labelled documents;
 only gram counts reach the driver.
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -30,9 +32,12 @@ from tessera.llm.common import bound_batches, free_name, held_out, id_share, rea
 ORDER = 3                       # bytes of context
 DOCS_PER_LANGUAGE = 1500        # expected size of the training sample of one language
 MAX_GRAMS = 2_000_000           # most frequent (context, byte, language) counts kept
+LIMIT_DOCS = 20                 # fewest documents that set a language's limit of bits per byte
+MARGIN = 2.0                    # the limit over the bits per byte that 99 of 100 documents stay within
+FREE_BITS = 256                 # what numbers or names may cost besides, in a text of any length
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
-SCORE_SCHEMA = "lang_pred string, score double"
+SCORE_SCHEMA = "lang_pred string, score double, fits boolean"
 
 
 def grams_of(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +66,7 @@ class ContextTrees:
 
     languages: list[str]
     levels: list[Level]         # from the longest context to none
+    limits: np.ndarray | None = None    # bits per byte up to which a text is in the language
 
     @classmethod
     def fit(cls, languages: list[str], grams: np.ndarray, lang: np.ndarray, counts: np.ndarray) -> ContextTrees:
@@ -102,14 +108,22 @@ class ContextTrees:
         out[open_] += 8.0
         return out
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language with the shortest code and its share of the posterior."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language with the shortest code, its share of the posterior, and if the code is short enough for it."""
         if not self.languages or not text or not LETTER.search(text):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, False
         grams, counts = grams_of(text)
         bits = counts @ self.costs(grams)
         best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+        fits = self.limits is None or bits[best] <= self.limits[best] * counts.sum() + FREE_BITS
+        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()), bool(fits)
+
+    def bits_per_byte(self, text: str | None) -> float | None:
+        """Length of the shortest code; None for a text without letters."""
+        if not text or not LETTER.search(text):
+            return None
+        grams, counts = grams_of(text)
+        return float((counts @ self.costs(grams)).min() / counts.sum())
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +146,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``docs_per_language`` bounds the expected sample of each language (whole
     texts, picked by a hash of the id); ``max_grams`` bounds what is kept of
-    the counts, the most frequent first.
+    the counts, the most frequent first.  A tenth of the sample is kept from
+    the trees and sets the limits of bits per byte.
     """
     known = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col))
     sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
@@ -140,27 +155,44 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return ContextTrees([], [])
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, docs_per_language / n)]),
                          F.col(lang_col))
-    counts = (known.where(id_share(id_col, share))
-              .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    sample = (known.where(id_share(id_col, share))
+              .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+                      (F.crc32(F.concat(F.lit("limit"), F.col(id_col).cast("string"))) % 10 == 0).alias("spare")))
+    counts = (sample.where("not spare").select("lang", "text")
               .mapInArrow(count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas())
     if counts.empty:
         return ContextTrees([], [])
     languages = sorted(counts["lang"].unique())
-    return ContextTrees.fit(languages, counts["gram"].to_numpy().astype(np.uint32),
-                            np.searchsorted(languages, counts["lang"].to_numpy(dtype=str)), counts["n"].to_numpy())
+    trees = ContextTrees.fit(languages, counts["gram"].to_numpy().astype(np.uint32),
+                             np.searchsorted(languages, counts["lang"].to_numpy(dtype=str)), counts["n"].to_numpy())
+    return replace(trees, limits=fit_limits(sample.where("spare"), trees))
+
+
+def fit_limits(docs: DataFrame, trees: ContextTrees) -> np.ndarray | None:
+    """Each language's limit from its ``docs``; with too few of them the widest of the others, None without any."""
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    @F.pandas_udf("double")
+    def rate(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.bits_per_byte(t) for t in texts], dtype="float64")
+
+    rates = docs.select("lang", rate("text").alias("rate")).where("rate is not null and not isnan(rate)")
+    found = {r.lang: r.most * MARGIN for r in rates.groupBy("lang").agg(
+        F.count("*").alias("n"), F.percentile("rate", F.lit(0.99)).alias("most")).where(F.col("n") >= LIMIT_DOCS).collect()}
+    return np.array([found.get(lang, max(found.values())) for lang in trees.languages]) if found else None
 
 
 def language_of(text: Column, trees: ContextTrees) -> Column:
-    """A struct (lang_pred, score) for each text, evaluated once per row."""
+    """A struct (lang_pred, score, fits) for each text, evaluated once per row."""
     spark = SparkSession.active()
     bound_batches(spark)
     shared = spark.sparkContext.broadcast(trees)
 
     @F.pandas_udf(SCORE_SCHEMA)
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score", "fits"])
 
     return predict.asNondeterministic()(text)
 
@@ -174,15 +206,19 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
     """
     return (docs.select(F.col(id_col), held_out(id_col).alias("held_out"),
                         language_of(F.col(text_col), trees).alias("found"))
-            .select(id_col, "held_out", "found.*"))
+            .select(id_col, "held_out", "found.lang_pred", "found.score"))
 
 
 def known_language(docs: DataFrame, trees: ContextTrees, min_score: float = 0.5,
                    text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, whose text is in a learned language with ``min_score`` or more."""
+    """The rows of ``docs``, all columns, whose text is in a learned language with ``min_score`` or more.
+
+    Texts whose code is too long for the best language are in none and go.
+    """
     found = free_name(docs, "found_language")
     return (docs.withColumn(found, language_of(F.col(text_col), trees))
-            .where((F.col(found)["lang_pred"] != UNKNOWN) & (F.col(found)["score"] >= min_score)).drop(found))
+            .where((F.col(found)["lang_pred"] != UNKNOWN) & (F.col(found)["score"] >= min_score) & F.col(found)["fits"])
+            .drop(found))
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:

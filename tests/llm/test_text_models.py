@@ -69,6 +69,20 @@ def test_languages_of_odd_texts_and_without_training(spark):
     assert language.identify_languages(docs.limit(0), trained).count() == 0
 
 
+def test_texts_in_no_learned_language_go_and_documents_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    trees = language.fit_languages(docs)
+    letters = np.random.default_rng(3).choice(list("abcdefghijklmnopqrstuvwxyz "), 400)
+    strange = docs_frame(spark, [
+        "Nel mezzo del cammin di nostra vita mi ritrovai per una selva oscura, che la diritta via era smarrita. " * 3,
+        "Litwo, ojczyzno moja, ty jesteś jak zdrowie, ile cię trzeba cenić, ten tylko się dowie, kto cię stracił. " * 3,
+        "Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему.", "".join(letters)])
+    assert language.known_language(strange, trees).count() == 0
+    labelled = docs.where(language.held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").rlike("[a-z]"))
+    kept, every = language.known_language(labelled, trees).count(), labelled.count()
+    assert kept >= 0.99 * every
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
     rows = held_out_rows(quality.judge_quality(spark, f"{data_dir}/sf0.01"), labels, "quality")
