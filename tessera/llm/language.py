@@ -24,14 +24,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import bound_batches, free_name, held_out, id_share, read_table
 
 ORDER = 3                       # bytes of context
 DOCS_PER_LANGUAGE = 1500        # expected size of the training sample of one language
-MAX_GRAMS = 2_000_000           # most frequent (context, byte, language) counts kept
+MAX_GRAMS = 2_000_000           # most frequent (context, byte) counts kept of each language
 LIMIT_DOCS = 20                 # fewest documents that set a language's limit of bits per byte
 MARGIN = 2.0                    # the limit over the bits per byte that 99 of 100 documents stay within
 FREE_BITS = 256                 # what numbers or names may cost besides, in a text of any length
@@ -146,7 +146,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``docs_per_language`` bounds the expected sample of each language (whole
     texts, picked by a hash of the id); ``max_grams`` bounds what is kept of
-    the counts, the most frequent first.  A tenth of the sample is kept from
+    each language's counts, the most frequent first.  A tenth of the sample is kept from
     the trees and sets the limits of bits per byte.
     """
     known = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col))
@@ -161,7 +161,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counts = (sample.where("not spare").select("lang", "text")
               .mapInArrow(count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas())
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
+              .where(F.col("place") <= max_grams).drop("place").toPandas())
     if counts.empty:
         return ContextTrees([], [])
     languages = sorted(counts["lang"].unique())

@@ -83,6 +83,13 @@ def test_texts_in_no_learned_language_go_and_documents_stay(spark, data_dir):
     assert kept >= 0.99 * every
 
 
+def test_a_small_language_keeps_its_grams_beside_a_large_one(spark):
+    docs = docs_frame(spark, ["the cat and the hat"] * 60 + ["zwölf boxkämpfer jagen viktor"] * 6)
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 60, "en").otherwise("xx"))
+    trees = language.fit_languages(docs, max_grams=12)
+    assert trees.languages == ["en", "xx"] and trees.predict("zwölf boxkämpfer")[0] == "xx"
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
     rows = held_out_rows(quality.judge_quality(spark, f"{data_dir}/sf0.01"), labels, "quality")
