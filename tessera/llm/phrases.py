@@ -35,7 +35,7 @@ TOP = 2000
 COVERED_PERCENT = 80            # a phrase goes when a longer one holds this share of its occurrences
 SCORE_SCALE = 2_000_000
 
-BLOCK_BYTES = 4_000_000         # text a task holds before it writes its blocks
+BLOCK_BYTES = 2_000_000         # text a task holds before it writes its blocks
 FILTER_BITS = 1 << 26
 SALTS = 32
 
@@ -70,12 +70,18 @@ def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def word_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray, kind: int) -> np.ndarray:
     """Hash of every word, as the difference of two values of the prefix polynomial."""
-    base = BYTE_BASE[kind]
-    prefix = np.cumprod(np.full(len(text), base, np.uint64))
-    prefix *= LETTERS[kind][text]
-    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(prefix, out=prefix)])
-    back = np.cumprod(np.full(len(text), pow(base, -1, 1 << 64), np.uint64))
-    return (prefix[end] - prefix[start]) * back[start]
+    powers = np.full(len(text), BYTE_BASE[kind], np.uint64)
+    np.cumprod(powers, out=powers)
+    prefix = np.zeros(len(text) + 1, np.uint64)
+    np.take(LETTERS[kind], text, out=prefix[1:])
+    prefix[1:] *= powers
+    np.cumsum(prefix, out=prefix)
+    at_start = powers[start]
+    del powers
+    back = at_start.copy()      # becomes 1 / at_start modulo 2 ** 64; each step doubles the right bits
+    for _ in range(5):
+        back *= np.uint64(2) - at_start * back
+    return (prefix[end] - prefix[start]) * back
 
 
 def phrase_hashes(text: np.ndarray, lang: str, lengths: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
