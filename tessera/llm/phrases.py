@@ -35,7 +35,8 @@ TOP = 2000
 COVERED_PERCENT = 80            # a phrase goes when a longer one holds this share of its occurrences
 SCORE_SCALE = 2_000_000
 
-BLOCK_BYTES = 2_000_000         # text a task holds before it writes its blocks
+BLOCK_BYTES = 1_000_000         # text a task holds before it writes its blocks
+ROWS_PER_BATCH = 10_000         # counts a task hands back at a time
 FILTER_BITS = 1 << 26
 SALTS = 32
 
@@ -157,8 +158,9 @@ def count_phrases(blocks: DataFrame, lengths: tuple[int, ...], bits: int, pairs:
                     turn = np.argsort(gram)
                     gram, spot = gram[turn], spot[turn]
                     new = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (spot[1:] != spot[:-1])])[:len(gram)])
-                    yield pa.RecordBatch.from_arrays([pa.array(gram[new]), pa.array(np.diff(new, append=len(gram))),
-                                                      pa.array(spot[new] | block)], ["gram", "n", "spot"])
+                    rows = pa.RecordBatch.from_arrays([pa.array(gram[new]), pa.array(np.diff(new, append=len(gram))),
+                                                       pa.array(spot[new] | block)], ["gram", "n", "spot"])
+                    yield from (rows.slice(at, ROWS_PER_BATCH) for at in range(0, len(rows), ROWS_PER_BATCH))
 
     return blocks.select("block", "lang", "body").mapInArrow(count, "gram long, n long, spot long")
 
