@@ -28,8 +28,8 @@ from tessera.session import materialize
 CAPACITY = 1024
 END_ID = 2
 NEARLY_FULL = 0.99              # share of the capacity from which a sequence is final
-BUFFER_IDS = 8_000_000          # ids a task packs at a time
-PIECES_PER_BATCH = 2_000        # pieces a task hands back at a time
+BUFFER_IDS = 4_000_000          # ids a task packs at a time
+PIECES_PER_BATCH = 200          # pieces a task hands back at a time
 GROUP_ITEMS = 100_000           # underfull sequences that meet in one task
 
 
