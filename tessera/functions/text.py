@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import finite
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 

@@ -12,6 +12,13 @@ in the cell holding the low corner of the intersection of the two cover
 boxes (the *reference point*), which both sides cover.  No distinct or extra
 shuffle is needed.
 
+Sizes.  A box much larger than a cell would be copied into very many cells.
+So each box has a *level*: the first one whose cells, ``LEVEL_STEP`` times
+larger each, are no smaller than the box, which then covers at most four.  A pair
+meets on the coarser level of its two rows: the row of finer level is copied
+to the coarser levels that the other side really has, mostly none or one or
+two.  Boxes without a finite size share one cell that spans everything.
+
 Skew.  Equal or crowded positions put many rows of both sides into one cell.
 ``split_crowds`` counts both sides per cell and cuts every cell of more than
 ``max_pairs`` candidate pairs into a grid of row shares, so that no share has
@@ -32,6 +39,8 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 
 MAX_PAIRS = 200_000_000         # candidate pairs of one cell that are checked together
+LEVEL_STEP = 8
+TOP_LEVEL = 200                 # one cell for everything
 
 
 @dataclass(frozen=True)
@@ -43,19 +52,20 @@ class Cover:
     x1: Column
     y1: Column
     single: bool = False  # True when every row covers exactly one cell (points)
+    even: bool = False    # True when every cover has the same size, about that of a cell
 
     @staticmethod
     def point(x: str | Column, y: str | Column) -> "Cover":
         xc = F.col(x) if isinstance(x, str) else x
         yc = F.col(y) if isinstance(y, str) else y
-        return Cover(xc, yc, xc, yc, single=True)
+        return Cover(xc, yc, xc, yc, single=True, even=True)
 
     @staticmethod
     def grown_point(x: str | Column, y: str | Column, d: float | Column) -> "Cover":
         xc = F.col(x) if isinstance(x, str) else x
         yc = F.col(y) if isinstance(y, str) else y
         dc = d if isinstance(d, Column) else F.lit(float(d))
-        return Cover(xc - dc, yc - dc, xc + dc, yc + dc)
+        return Cover(xc - dc, yc - dc, xc + dc, yc + dc, even=not isinstance(d, Column))
 
     @staticmethod
     def box(x0, y0, x1, y1, grow: float | Column = 0.0) -> "Cover":
@@ -63,23 +73,52 @@ class Cover:
         g = grow if isinstance(grow, Column) else F.lit(float(grow))
         return Cover(cols[0] - g, cols[1] - g, cols[2] + g, cols[3] + g)
 
+    def level(self, size: float) -> Column:
+        """The level of each row's cells; 0 for cells of side ``size``."""
+        if self.even:
+            return F.lit(0)
+        side = F.greatest(self.x1 - self.x0, self.y1 - self.y0) * 1.001
+        steps = F.ceil(F.log(side / F.lit(float(size))) / math.log(LEVEL_STEP)).cast("int")
+        return (F.when(F.isnan(side) | (side > size * float(LEVEL_STEP) ** (TOP_LEVEL - 1)), TOP_LEVEL)
+                .when(side <= size, 0).otherwise(F.greatest(steps, F.lit(0))))
+
+    def levels(self, df: DataFrame, size: float) -> list[int]:
+        """The levels that occur in ``df``: one small number per power of the step."""
+        return [0] if self.even else sorted(r[0] for r in df.select(self.level(size)).distinct().collect())
+
 
-def cell_of(v: Column, size: float) -> Column:
+def cell_of(v: Column, size: float | Column) -> Column:
     """Integer grid cell of a coordinate."""
-    return F.floor(v / F.lit(float(size)))
+    return F.floor(v / (size if isinstance(size, Column) else F.lit(float(size))))
 
 
-def _with_cells(df: DataFrame, cover: Cover, size: float, tag: str) -> DataFrame:
-    """Add ``{tag}cx, {tag}cy`` (one row per covered cell) and the cover's low corner."""
+def _with_cells(df: DataFrame, cover: Cover, size: float, tag: str, own: list[int], other: list[int]) -> DataFrame:
+    """Add ``{tag}lv, {tag}cx, {tag}cy`` (one row per covered cell) and the cover's low corner.
+
+    ``own`` and ``other`` are the levels of this side and of the other one.
+    ``lv`` is twice the level a pair meets on, plus 1 where only the right
+    row belongs there, so two rows copied to the same coarser cell do not meet.
+    """
     out = df.withColumn(f"{tag}bx", cover.x0).withColumn(f"{tag}by", cover.y0)
+    if own == other == [0]:
+        side, out = F.lit(float(size)), out.withColumn(f"{tag}lv", F.lit(0))
+        everywhere = F.lit(False)
+    else:
+        left = tag == "_l"
+        level = cover.level(size)
+        coarser = F.filter(F.array(*map(F.lit, other)), lambda k: (k > level) if left else (k >= level))
+        meets = F.concat(F.transform(coarser, lambda k: 2 * k + int(left)), F.array(2 * level + int(not left)))
+        out = out.withColumn(f"{tag}lv", F.explode(meets))
+        step = F.floor(F.col(f"{tag}lv") / 2)
+        side, everywhere = F.lit(float(size)) * F.pow(F.lit(float(LEVEL_STEP)), step), step == TOP_LEVEL
+
+    def cell(v: Column) -> Column:
+        return F.when(everywhere, 0).otherwise(cell_of(v, side)).cast("long")
+
     if cover.single:
-        return (out.withColumn(f"{tag}cx", cell_of(F.col(f"{tag}bx"), size))
-                .withColumn(f"{tag}cy", cell_of(F.col(f"{tag}by"), size)))
-    return (out
-            .withColumn(f"{tag}cx", F.explode(F.sequence(cell_of(F.col(f"{tag}bx"), size),
-                                                         cell_of(cover.x1, size))))
-            .withColumn(f"{tag}cy", F.explode(F.sequence(cell_of(F.col(f"{tag}by"), size),
-                                                         cell_of(cover.y1, size)))))
+        return out.withColumn(f"{tag}cx", cell(F.col(f"{tag}bx"))).withColumn(f"{tag}cy", cell(F.col(f"{tag}by")))
+    return (out.withColumn(f"{tag}cx", F.explode(F.sequence(cell(F.col(f"{tag}bx")), cell(cover.x1))))
+            .withColumn(f"{tag}cy", F.explode(F.sequence(cell(F.col(f"{tag}by")), cell(cover.y1)))))
 
 
 def split_crowds(left: DataFrame, right: DataFrame, left_cell: list[str], right_cell: list[str],
@@ -98,14 +137,13 @@ def split_crowds(left: DataFrame, right: DataFrame, left_cell: list[str], right_
                          F.lit(n_left).alias("nl"), F.lit(1 - n_left).alias("nr"))
 
     parts = F.ceil(F.col("nl").cast("double") * F.col("nr") / max_pairs)
-    crowds = (
+    crowds = materialize(
         tally(left, left_cell, 1).unionByName(tally(right, right_cell, 0)).groupBy(*cell)
         .agg(F.sum("nl").alias("nl"), F.sum("nr").alias("nr")).withColumn("parts", parts).where("parts > 1")
         .withColumn("_ls", F.least("parts", F.ceil(F.sqrt(F.col("parts") * F.col("nl") / F.col("nr")))))
         .select(*cell, "_ls", F.ceil(F.col("parts") / F.col("_ls")).alias("_rs")))
     if crowds.isEmpty():
         return left, right, []
-    crowds = materialize(crowds)
 
     def deal(df: DataFrame, names: list[str], key: list[str], tag: str, own: str, other: str) -> DataFrame:
         same = all_of([F.col(n) == F.col(h) for n, h in zip(names, cell, strict=True)])
@@ -141,19 +179,23 @@ def grid_join(left: DataFrame, right: DataFrame, size: float,
         raise ValueError(f"cell size must be positive and finite, got {size}")
     if how != "inner":
         raise ValueError("grid_join builds inner pairs only")
-    lc = _with_cells(left, left_cover, size, "_l")
-    rc = _with_cells(right, right_cover, size, "_r")
+    levels = left_cover.levels(left, size), right_cover.levels(right, size)
+    lc = _with_cells(left, left_cover, size, "_l", *levels)
+    rc = _with_cells(right, right_cover, size, "_r", *reversed(levels))
 
-    lc, rc, shares = split_crowds(lc, rc, ["_lcx", "_lcy"], ["_rcx", "_rcy"], max_pairs, right_key)
-    same_cell = [F.col("_lcx") == F.col("_rcx"), F.col("_lcy") == F.col("_rcy")]
+    cells = [[f"{tag}{c}" for c in ("lv", "cx", "cy")] for tag in ("_l", "_r")]
+    lc, rc, shares = split_crowds(lc, rc, *cells, max_pairs, right_key)
+    same_cell = [F.col(a) == F.col(b) for a, b in zip(*cells, strict=True)]
     joined = lc.join(rc, all_of([*same_cell, *shares, condition]), "inner")
 
     if not (left_cover.single or right_cover.single):
-        ref_x = cell_of(F.greatest(F.col("_lbx"), F.col("_rbx")), size)
-        ref_y = cell_of(F.greatest(F.col("_lby"), F.col("_rby")), size)
-        joined = joined.filter((F.col("_lcx") == ref_x) & (F.col("_lcy") == ref_y))
+        step = F.floor(F.col("_llv") / 2)
+        side = F.lit(float(size)) * F.pow(F.lit(float(LEVEL_STEP)), step)
+        for c in "xy":
+            low = cell_of(F.greatest(F.col(f"_lb{c}"), F.col(f"_rb{c}")), side)
+            joined = joined.filter((step == TOP_LEVEL) | (F.col(f"_lc{c}") == low))
 
-    return joined.drop("_lcx", "_lcy", "_rcx", "_rcy", "_lbx", "_lby", "_rbx", "_rby", *SHARES)
+    return joined.drop(*cells[0], *cells[1], "_lbx", "_lby", "_rbx", "_rby", *SHARES)
 
 
 def prefix(df: DataFrame, tag: str, keep: list[str] | None = None) -> DataFrame:

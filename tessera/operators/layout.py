@@ -163,13 +163,9 @@ def approx_str_assign(points: DataFrame, n_tiles: int, accuracy: int = 10000,
         xb = sorted(set(float(v) for v in xb))
     else:
         xb = []
-    # One slice (or one range per slice) needs no bounds: the index is 0.
-    # Written as a literal, not as a filter over an empty array, which the
-    # optimizer can carry into the join below with the wrong inputs.
-    if xb:
-        sliced = points.withColumn("slice", _bounds_index(F.array(*[F.lit(v) for v in xb]), F.col(x)))
-    else:
-        sliced = points.withColumn("slice", F.lit(0))
+    # Plain comparisons: the optimizer carries this expression into the join
+    # below, and gets the inputs of one with a lambda function wrong.
+    sliced = points.withColumn("slice", sum((F.when(F.col(x) >= v, 1).otherwise(0) for v in xb), F.lit(0)))
     if subs > 1:
         qs = [i / subs for i in range(1, subs)]
         ybounds = F.broadcast(sliced.groupBy("slice")

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.cleaning import unsigned_zero, usable
+from tessera.functions.cleaning import finite, unsigned_zero, usable
 from tessera.operators import layout as L
-from tessera.plans.common import POINTS_SQL, QUERY_BOX, QUERY_POINT, with_sql, work_dir
+from tessera.plans.common import POINTS_SQL, PROBES_SQL, QUERY_BOX, QUERY_POINT, with_sql, work_dir
 from tessera.plans.quality import split_geo_points
 from tessera.sources import tables as T
 from tessera.sources import tiled_index as TI
@@ -170,3 +170,55 @@ def circle_search_tiled(spark: SparkSession, root: str, q: Sequence[float] = QUE
 CIRCLE_SEARCH_TILED_SQL = with_sql(POINTS_SQL) + """,
 d AS (SELECT point_id, x, y, sqrt((x - 412.5) * (x - 412.5) + (y - 587.25) * (y - 587.25)) AS dist FROM points)
 SELECT * FROM d WHERE dist <= 2.5005"""
+
+
+def box_search(spark: SparkSession, root: str, lo: Sequence[float] = QUERY_BOX[0], hi: Sequence[float] = QUERY_BOX[1],
+               n: int = 64, path: str | None = None) -> DataFrame:
+    """Valid points inside a closed box from a stored tiled index, reading only the tiles the box touches.
+
+    Stores the valid points as an index of about ``n`` tiles first, unless
+    ``path`` already holds one.
+    """
+    if path is None:
+        path = work_dir(spark, "tiled_index")
+        TI.save_tiled(TI.tile_points(T.points(spark, root), n), path)
+    return TI.tiled_box_search(spark, path, lo, hi).select("point_id", "x", "y")
+
+
+def tiled_distance_join(spark: SparkSession, root: str, d: float = 0.2005, n_left: int = 16, n_right: int = 64) -> DataFrame:
+    """Store the probes and the clean points as tiled indexes and join them by distance, tile pair by tile pair."""
+    if d < 0:
+        raise ValueError("distance must be >= 0")
+    left, right = work_dir(spark, "tiled_probes"), work_dir(spark, "tiled_points")
+    probes = T.probes(spark, root).where(finite(F.col("x")) & finite(F.col("y")))
+    TI.save_tiled(TI.tile_points(probes, n_left), left)
+    TI.save_tiled(TI.tile_points(_clean_points(spark, root), n_right), right)
+    return TI.tiled_distance_join(spark, left, right, d, "probe_id", "point_id")
+
+
+TILED_DISTANCE_JOIN_SQL = with_sql(POINTS_SQL, PROBES_SQL) + """
+SELECT q.probe_id, p.point_id, sqrt((q.x - p.x) * (q.x - p.x) + (q.y - p.y) * (q.y - p.y)) AS dist
+FROM probes_ok q JOIN points p ON p.x BETWEEN q.x - 0.21 AND q.x + 0.21 AND p.y BETWEEN q.y - 0.21 AND q.y + 0.21
+WHERE sqrt((q.x - p.x) * (q.x - p.x) + (q.y - p.y) * (q.y - p.y)) <= 0.2005"""
+
+
+def refresh_tiled_index(spark: SparkSession, root: str, cut: str = "2026-03-01 00:00:00", n: int = 64,
+                        path: str | None = None) -> DataFrame:
+    """Index the clean points loaded before ``cut`` (UTC), add the later ones, and return every stored row.
+
+    ``added`` tells the rows of the later load.  With ``path`` the index is
+    stored there; it must not exist yet.
+    """
+    path = path or work_dir(spark, "refreshed_index")
+    clean, _ = split_geo_points(T.table(spark, root, "geo_points"))
+    later = F.col("loaded_at") >= F.lit(f"{cut}+00:00").cast("timestamp")
+    clean = clean.select("point_id", "x", "y", later.alias("added"))
+    TI.save_tiled(TI.tile_points(clean.where(~F.col("added")), n), path)
+    TI.add_points(clean.where("added"), path, n_tiles=n)
+    return TI.load_tiled(spark, path).select("point_id", "x", "y", "tile", "added")
+
+
+REFRESH_TILED_INDEX_POINTS_SQL = """
+SELECT DISTINCT point_id, CASE WHEN x = 0 THEN 0.0 ELSE x END AS x, CASE WHEN y = 0 THEN 0.0 ELSE y END AS y,
+       loaded_at >= TIMESTAMP '2026-03-01 00:00:00' AS added
+FROM geo_points WHERE isfinite(x) AND isfinite(y)"""

@@ -128,3 +128,25 @@ def test_vector_grid_join_equals_cross_join(spark, max_pairs):
     brute = (a.crossJoin(b).filter(G.vector_dist("a_c", "b_c", 5) <= 0.6).select("a_id", "b_id"))
     assert got == sorted((r[0], r[1]) for r in brute.collect())
     assert J.widest_axes(b, "b_c", 5, 2) == [0, 4]
+
+
+def test_boxes_of_any_size_meet_once(spark):
+    """Made-up boxes from single points to a million times the usual size, and some without end."""
+    inf, dice = float("inf"), random.Random(8)
+    sizes = [0.0, 0.1, 0.5, 1.0, 3.0, 8.0, 40.0, 1e6]
+
+    def boxes(tag, n, seed):
+        rows = []
+        for i in range(n):
+            x, y, w = dice.uniform(-20, 20), dice.uniform(-20, 20), dice.choice(sizes)
+            rows.append((i, x, y, x + w, y + dice.choice([w, 0.2])))
+        rows += [(n, 1.0, 1.0, inf, 2.0), (n + 1, -inf, -inf, inf, inf), (n + 2, inf, 0.0, inf, inf), (n + 3, -1e300, 0.0, 1e300, 1.0)]
+        return prefix(spark.createDataFrame(rows, "id long, x0 double, y0 double, x1 double, y1 double"), tag)
+
+    a, b, points = boxes("a_", 60, 1), boxes("b_", 80, 2), _points(spark, 200, 3, crowd=20)
+    overlap = G.boxes_overlap("a_x0", "a_y0", "a_x1", "a_y1", "b_x0", "b_y0", "b_x1", "b_y1")
+    got = grid_join(a, b, 1.0, J.box_cover("a_"), J.box_cover("b_"), overlap).select("a_id", "b_id").collect()
+    assert sorted(got) == sorted(a.crossJoin(b).where(overlap).select("a_id", "b_id").collect())
+    inside = J.points_in_boxes(points, a, 1.0, point_xy=("x", "y"), box=("a_x0", "a_y0", "a_x1", "a_y1"), point_key=["id"])
+    brute = a.crossJoin(points).where(G.in_box("x", "y", "a_x0", "a_y0", "a_x1", "a_y1"))
+    assert sorted(inside.select("a_id", "id").collect()) == sorted(brute.select("a_id", "id").collect())

@@ -26,6 +26,8 @@ LINES = [
     (15, "99999999999999999999999 1 2", None),
     (16, "1 2 3 ", (1, 2.0, 3.0)),
     (17, "1 2\t 3", (1, 2.0, 3.0)),
+    (18, "12\r 3 4", None),
+    (19, "12\n 3 4", None),
 ]
 
 
