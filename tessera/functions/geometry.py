@@ -191,6 +191,17 @@ def point_ring_dist(edges: ColumnLike, px: ColumnLike, py: ColumnLike) -> Column
     return F.when(inside, F.lit(0.0)).otherwise(ring_edge_dist(edges, px, py))
 
 
+def ring_dist_over_edges(edge: Column, px: ColumnLike, py: ColumnLike) -> Column:
+    """``point_ring_dist`` as an aggregate over one row per ring edge.
+
+    Unlike the array functions, flat rows run in generated code, which pays
+    for rings of many vertices.
+    """
+    pxc, pyc = _c(px), _c(py)
+    inside = F.sum(_crosses_ray(edge, pxc, pyc).cast("int")) % 2 == 1
+    return F.when(inside, F.lit(0.0)).otherwise(F.min(_seg_point_dist(edge, pxc, pyc)))
+
+
 def ring_within(edges: ColumnLike, px: ColumnLike, py: ColumnLike, r: float) -> Column:
     """``point_ring_dist(edges, px, py) <= r`` for r >= 0, evaluated with less work.
 

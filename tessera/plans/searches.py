@@ -11,8 +11,9 @@ from tessera.functions import geometry as G
 from tessera.functions.cleaning import norm_text
 from tessera.operators import search as S
 from tessera.plans.common import (AREAS_SQL, POINTS_FULL_SQL, POINTS_SQL, QUERY_BOX,
-                                  QUERY_POINT, ZONES_SQL, with_sql)
+                                  QUERY_POINT, ZONES_SQL, with_sql, work_dir)
 from tessera.sources import tables as T
+from tessera.sources import tiled_index as TI
 
 
 def box_search(spark: SparkSession, root: str, lo: Sequence[float] = QUERY_BOX[0],
@@ -244,3 +245,27 @@ WITH v AS (SELECT * FROM vectors WHERE len(coords) = 8
 q AS (SELECT coords AS q FROM v ORDER BY vec_id LIMIT 1),
 d AS (SELECT vec_id, grp, list_distance(coords, q) AS dist FROM v, q)
 SELECT * FROM d WHERE dist <= 3"""
+
+
+def polygon_knn(spark: SparkSession, root: str, area_id: int | None = None, k: int = 200, n: int = 64,
+                path: str | None = None) -> DataFrame:
+    """The k points nearest one area polygon, 0 strictly inside, ties by point_id, from a stored tiled index.
+
+    The area is the valid one with the most vertices unless ``area_id`` names
+    another; without any valid area there are no rows.  Stores the points as an
+    index of about ``n`` tiles first, unless ``path`` already holds one.
+    """
+    if path is None:
+        path = work_dir(spark, "tiled_index")
+        TI.save_tiled(TI.tile_points(T.points(spark, root, finite_only=True), n), path)
+    if area_id is None and T.areas(spark, root).isEmpty():
+        ring, k = spark.createDataFrame([([],)], "ring array<struct<x double, y double>>"), 0
+    else:
+        ring = _ring_of(spark, root, _default_area(spark, root) if area_id is None else area_id)
+    return TI.tiled_ring_knn(spark, path, ring, k).select("point_id", "x", "y", "dist", "rn")
+
+
+POLYGON_KNN_SQL = with_sql(POINTS_SQL, AREAS_SQL) + _THE_AREA_SQL + """,
+d AS (SELECT point_id, x, y, round(CASE WHEN crossings % 2 = 1 THEN 0 ELSE edge_dist END, 9) AS dist
+      FROM crossing WHERE isfinite(x) AND isfinite(y))
+SELECT *, row_number() OVER (ORDER BY dist, point_id) AS rn FROM d QUALIFY rn <= 200"""

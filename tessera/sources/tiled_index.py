@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import point_box_dist
@@ -209,6 +209,44 @@ def tiled_distance_join(spark: SparkSession, left_path: str, right_path: str, d:
     return found.select(F.col("left_id").alias(left_key), F.col("right_id").alias(right_key), "dist")
 
 
+def _tiles_holding(tiles: list[Row], k: int) -> list[int]:
+    """The first of ``tiles`` that hold ``k`` rows together, or all."""
+    first, held = [], 0
+    for t in tiles:
+        if held >= k:
+            break
+        first.append(int(t["tile"]))
+        held += int(t["n"])
+    return first
+
+
+def tiled_ring_knn(spark: SparkSession, path: str, ring: DataFrame, k: int, tie: Sequence[str] = ("point_id",)) -> DataFrame:
+    """The k stored rows nearest a polygon (0 strictly inside; rounded to 9 decimals), reading only nearby tiles.
+
+    ``ring`` is a one-row table with the closed ring.  Works in two waves like
+    ``tiled_knn``: the tiles nearest the polygon that hold k rows bound the
+    k-th distance, and only tiles within it can hold a nearer row.
+    """
+    from tessera.functions.geometry import ring_box_dist, ring_dist_over_edges, ring_edges
+    from tessera.operators.knn import check_k, top_k
+    check_k(k)
+    edges = F.broadcast(ring.select(ring_edges("ring").alias("_edges")))  # one row
+
+    def nearest(tiles: list[int]) -> DataFrame:
+        rows = rows_of_tiles(spark, path, tiles)
+        rows = (rows.crossJoin(edges).select(*rows.columns, F.explode("_edges").alias("_edge")).groupBy(*rows.columns)
+                .agg(F.round(ring_dist_over_edges(F.col("_edge"), "x", "y"), 9).alias("dist")))
+        return top_k(rows, [F.col("dist"), *[F.col(t) for t in tie]], k)
+
+    tiles = (load_tiles(spark, path).crossJoin(edges)
+             .select("tile", "n", ring_box_dist("_edges", "x0", "y0", "x1", "y1").alias("d")).orderBy("d", "tile").collect())
+    first = _tiles_holding(tiles, k)
+    if not first or len(first) == len(tiles):
+        return nearest(first)
+    kth = nearest(first).agg(F.max("dist")).first()[0]
+    return nearest([int(t["tile"]) for t in tiles if t["d"] <= kth + 1e-9])
+
+
 def tiled_knn(spark: SparkSession, path: str, q: Sequence[float], k: int,
               tie: Sequence[str] = ("point_id",)) -> DataFrame:
     """The k stored rows nearest ``q`` (ties by ``tie``), reading only nearby tiles.
@@ -236,13 +274,8 @@ def tiled_knn(spark: SparkSession, path: str, q: Sequence[float], k: int,
     tiles = (load_tiles(spark, path)
              .select("tile", "n", point_box_dist(qx, qy, "x0", "y0", "x1", "y1").alias("d"))
              .orderBy("d", "tile").collect())
-    first, held = [], 0
-    for t in tiles:
-        if held >= k:
-            break
-        first.append(int(t["tile"]))
-        held += int(t["n"])
-    if held < k:  # fewer rows than k in the whole index: every row
+    first = _tiles_holding(tiles, k)
+    if len(first) == len(tiles):
         return top_k(rows, order, k)
     dk = (top_k(rows.filter(F.col("tile").isin(first)).select("dist", *tie), order, k, rn=None)
           .agg(F.max("dist")).first()[0])

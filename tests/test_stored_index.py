@@ -100,3 +100,21 @@ def test_jobs_over_stored_indexes_match_their_plain_twins(spark, data_dir):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     want = con.execute(f"SELECT probe_id, point_id FROM ({layouts.TILED_DISTANCE_JOIN_SQL})").fetchall()
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_points_nearest_a_polygon(spark, scratch):
+    """A made-up ring with a notch, in both directions and from another starting vertex."""
+    from tessera.functions import geometry as G
+    from tessera.operators.knn import top_k
+    corners = [(4.0, 4.0), (12.0, 4.0), (12.0, 12.0), (8.0, 6.0), (4.0, 12.0)]
+    points = made_up_points(spark, 500, 9)
+    TI.save_tiled(TI.tile_points(points, 25), scratch)
+    answers = set()
+    for ring in (corners, corners[::-1], corners[2:] + corners[:2]):
+        ring = spark.createDataFrame([([*ring, ring[0]],)], "ring array<struct<x double, y double>>")
+        dist = F.round(G.point_ring_dist(G.ring_edges("ring"), "x", "y"), 9)
+        want = top_k(points.crossJoin(ring).withColumn("dist", dist), [F.col("dist"), F.col("point_id")], 260)
+        got = TI.tiled_ring_knn(spark, scratch, ring, 260).select("point_id", "dist", "rn").collect()
+        assert sorted(got) == sorted(want.select("point_id", "dist", "rn").collect())
+        answers.add(str(sorted(got)))
+    assert len(answers) == 1
