@@ -202,6 +202,18 @@ def ring_dist_over_edges(edge: Column, px: ColumnLike, py: ColumnLike) -> Column
     return F.when(inside, F.lit(0.0)).otherwise(F.min(_seg_point_dist(edge, pxc, pyc)))
 
 
+def ring_box_bound(edge: Column, x0, y0, x1, y1) -> Column:
+    """At most the distance from a ring to a closed box, as an aggregate over one row per ring edge.
+
+    0 when the box lies inside the ring, else the distance to the nearest
+    bounding box of an edge.
+    """
+    inside = F.sum(_crosses_ray(edge, _c(x0), _c(y0)).cast("int")) % 2 == 1
+    ax, ay, bx, by = edge["ax"], edge["ay"], edge["bx"], edge["by"]
+    gap_ = box_box_dist(F.least(ax, bx), F.least(ay, by), F.greatest(ax, bx), F.greatest(ay, by), x0, y0, x1, y1)
+    return F.when(inside, F.lit(0.0)).otherwise(F.min(gap_))
+
+
 def ring_within(edges: ColumnLike, px: ColumnLike, py: ColumnLike, r: float) -> Column:
     """``point_ring_dist(edges, px, py) <= r`` for r >= 0, evaluated with less work.
 

@@ -227,7 +227,7 @@ def tiled_ring_knn(spark: SparkSession, path: str, ring: DataFrame, k: int, tie:
     ``tiled_knn``: the tiles nearest the polygon that hold k rows bound the
     k-th distance, and only tiles within it can hold a nearer row.
     """
-    from tessera.functions.geometry import ring_box_dist, ring_dist_over_edges, ring_edges
+    from tessera.functions.geometry import ring_box_bound, ring_dist_over_edges, ring_edges
     from tessera.operators.knn import check_k, top_k
     check_k(k)
     edges = F.broadcast(ring.select(ring_edges("ring").alias("_edges")))  # one row
@@ -238,8 +238,9 @@ def tiled_ring_knn(spark: SparkSession, path: str, ring: DataFrame, k: int, tie:
                 .agg(F.round(ring_dist_over_edges(F.col("_edge"), "x", "y"), 9).alias("dist")))
         return top_k(rows, [F.col("dist"), *[F.col(t) for t in tie]], k)
 
-    tiles = (load_tiles(spark, path).crossJoin(edges)
-             .select("tile", "n", ring_box_dist("_edges", "x0", "y0", "x1", "y1").alias("d")).orderBy("d", "tile").collect())
+    tiles = (load_tiles(spark, path).crossJoin(edges).withColumn("_edge", F.explode("_edges"))
+             .groupBy("tile", "n", "x0", "y0", "x1", "y1")
+             .agg(ring_box_bound(F.col("_edge"), "x0", "y0", "x1", "y1").alias("d")).orderBy("d", "tile").collect())
     first = _tiles_holding(tiles, k)
     if not first or len(first) == len(tiles):
         return nearest(first)
