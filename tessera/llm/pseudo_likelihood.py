@@ -2,16 +2,18 @@
 
 A small network sees the ``REACH`` words on both sides of a masked position and
 predicts the word there; a document's score is the sum of the log-probabilities
-of all its words.  Words are counted over the whole corpus.  The most frequent
-ones are predicted as themselves, the others as one of ``CLASSES`` hash classes,
-times the word's own share of its class in the corpus.  Tasks know the counts of
-common words; those of all other words stay a Spark table, joined by word hash.
+of all its words.  Words are counted over the whole corpus.  The ``FREQUENT`` most
+frequent ones are predicted as themselves, the others as one of ``CLASSES`` hash
+classes, times the word's own share of its class in the corpus.  A prediction has
+two steps, the group of words and the word within it, so its cost grows with the
+root of their number.  Tasks know the counts of common words and which others occur
+once; the counts of the rest stay a Spark table, joined by word hash.
 
 The network learns from every document.  Documents are dealt evenly over tasks,
 more of them the larger the corpus, and over ``ROUNDS`` rounds.  In each round
 every task goes on from the shared weights with its documents of that round, and
-the mean of what the tasks arrive at is shared next.  The weights are a few
-hundred kilobytes, and scoring happens where the text is.
+the mean of what the tasks arrive at is shared next.  The weights are about
+a megabyte, and scoring happens where the text is.
 """
 
 from __future__ import annotations
@@ -29,19 +31,29 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import read_table
 
-FREQUENT = 192                  # words with an output of their own
-CLASSES = 64                    # hash classes of all other words
+GROUPS = 32                     # the network predicts a word's group, then its place there
+MEMBERS = 64
+CLASSES = MEMBERS               # hash classes of all other words; they fill the last group
+FREQUENT = (GROUPS - 1) * MEMBERS   # words with an output of their own, the most frequent first
+NEAR_WORDS = 192                # words that neighbours tell apart; the others are seen as hash classes
+OUTSIDE = GROUPS * MEMBERS      # the token of places outside a text
 COMMON = 2_000_000              # tasks know the counts of words with more than one in so many places
+REPEAT_BITS = 1 << 26           # size of the table that tells words seen once from others
 REACH = 3                       # words seen on either side
 HIDDEN = 32
 ROUNDS = 4                      # times the tasks' weights are brought together
 TASK_WORDS = 2_000_000          # expected words that one task learns from in all rounds
 BLOCK = 500_000                 # words a task mixes before it learns from them
-BATCH = 1024
+BATCH = 4096
+SCORED = 50_000                 # words of short texts that are scored together
 RATE = 0.1
 UNIT = 2.0 ** -32               # sums over tasks are in whole units, so that their order is free
-WIDTH = FREQUENT + CLASSES      # tokens fit in a byte
+GRAIN = 2.0 ** 16               # scoring uses weights and hidden values in such parts: their products sum exactly
 OFFSETS = [*range(-REACH, 0), *range(1, REACH + 1)]
+# How a neighbour is seen, by its token.
+SEEN = np.arange(OUTSIDE + 1)
+SEEN = np.where(SEEN < NEAR_WORDS, SEEN, NEAR_WORDS + SEEN % CLASSES).astype(np.int16)
+SEEN[OUTSIDE] = NEAR_WORDS + CLASSES
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -54,10 +66,12 @@ class Vocabulary:
     """Word counts of a corpus; word hashes are in ascending order."""
 
     frequent: np.ndarray        # words with an output of their own
+    ranks: np.ndarray           # their tokens
     log_totals: np.ndarray      # log of each class's occurrences, and one for a word the corpus lacks
     n_words: int
     common: np.ndarray
     log_counts: np.ndarray      # of the common words
+    repeated: np.ndarray        # bit table of all other words seen more than once
     counts: DataFrame | None    # (word, n) of all words, persisted; not sent to tasks
 
     def __getstate__(self) -> dict:
@@ -68,79 +82,122 @@ class Vocabulary:
         if not len(self.frequent):
             return other
         at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == hashes, at, other)
+        return np.where(self.frequent[at] == hashes, self.ranks[at], other)
 
     def tokens(self, text: str | None) -> np.ndarray:
         return self.tokens_of(word_hashes(text))
 
     def class_shares(self, hashes: np.ndarray, tokens: np.ndarray) -> tuple[float, np.ndarray]:
-        """Summed logs of the words' shares of their classes, taking words that are not common as seen once, and those words."""
+        """Summed logs of the words' shares of their classes, and the words taken as seen once that may have more."""
         in_class = tokens >= FREQUENT
         hashes, total = hashes[in_class], -self.log_totals[tokens[in_class] - FREQUENT].sum()
-        if not len(self.common):
-            return total, hashes
-        at = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
-        known = self.common[at] == hashes
-        return total + self.log_counts[at[known]].sum(), hashes[~known]
+        if len(self.common):
+            at = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
+            known = self.common[at] == hashes
+            total, hashes = total + self.log_counts[at[known]].sum(), hashes[~known]
+        spot = hashes & (REPEAT_BITS - 1)
+        return total, hashes[(self.repeated[spot >> 6] >> (spot & 63)) & 1 == 1]
+
+
+def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How the neighbours of every word of some texts are seen, and the words' own tokens."""
+    gap = np.full(REACH, OUTSIDE, np.int16)
+    flat = np.concatenate([gap, *(part for text in texts for part in (text.astype(np.int16), gap))])
+    at, seen = np.flatnonzero(flat != OUTSIDE), SEEN[flat]
+    return np.stack([seen[at + o] for o in OFFSETS]), flat[at]
+
+
+def within_groups(hidden: np.ndarray, leaf: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A column per row of ``hidden`` with the logits of its group's members; rows are in the order of groups."""
+    logits = np.empty((leaf.shape[2], len(hidden)), hidden.dtype)
+    for g in np.flatnonzero(np.diff(ends)):
+        np.matmul(leaf[g].T, hidden[ends[g]:ends[g + 1]].T, out=logits[:, ends[g]:ends[g + 1]])
+    return logits
+
+
+def log_softmax(logits: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log-probability of one row per column."""
+    logits -= logits.max(0)
+    shares = np.exp(logits)
+    # numpy sums a single column in another order
+    total = shares.sum(0) if len(own) > 1 else np.add.accumulate(shares, 0)[-1]
+    return logits[own, np.arange(len(own))] - np.log(total)
+
+
+def softmax_slopes(logits: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Slope of the mean loss by each logit, in place."""
+    logits -= logits.max(0)
+    np.exp(logits, out=logits)
+    logits *= 1 / (logits.sum(0) * len(own))
+    logits[own, np.arange(len(own))] -= 1 / len(own)
+    return logits
 
 
 class WindowNetwork:
-    """Tables of hidden inputs per neighbour position, a tanh layer, and a softmax over words and classes."""
+    """Tables of hidden inputs per neighbour position, a tanh layer, and a softmax over groups, then one within the group.
+
+    The last hidden value is always 1, so its weights are the outputs' own tendencies.
+    """
 
     def __init__(self, weights: list[np.ndarray] | None = None, squares: list[np.ndarray] | None = None) -> None:
         dice = np.random.default_rng(11)
-        self.weights = weights or [
-            dice.normal(0, 0.1, (len(OFFSETS), WIDTH + 1, HIDDEN)).astype(np.float32), np.zeros(HIDDEN, np.float32),
-            dice.normal(0, 0.1, (HIDDEN, WIDTH)).astype(np.float32), np.zeros(WIDTH, np.float32)]
+        shapes = (len(OFFSETS), SEEN.max() + 1, HIDDEN), (HIDDEN, GROUPS), (GROUPS, HIDDEN, MEMBERS)
+        self.weights = weights or [dice.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
         self.squares = squares or [np.full_like(w, 1e-6) for w in self.weights]
 
-    @staticmethod
-    def windows(tokens: np.ndarray) -> np.ndarray:
-        """Neighbours of every position; ``WIDTH`` stands for places outside the text."""
-        padded = np.pad(tokens.astype(np.int16), REACH, constant_values=WIDTH)
-        return np.stack([padded[REACH + o:REACH + o + len(tokens)] for o in OFFSETS])
-
-    def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, a row per column of neighbours, and logits below 0, a column for each."""
-        table, bias, out, out_bias = self.weights
-        hidden = np.tanh(sum(table[i].take(row, 0) for i, row in enumerate(near)) + bias)
-        logits = out.T @ hidden.T
-        logits += out_bias[:, None]
-        logits -= logits.max(0)
-        return hidden, logits
-
-    def log_probs(self, tokens: np.ndarray) -> np.ndarray:
-        """Log-probability of every token given its neighbours."""
-        near, parts = self.windows(tokens), []
-        for at in range(0, len(tokens), BATCH):
-            _, logits = self.forward(near[:, at:at + BATCH])
-            own = logits[tokens[at:at + BATCH], np.arange(logits.shape[1])]
-            parts.append(own - np.log(np.exp(logits, out=logits).sum(0)))
-        return np.concatenate(parts) if parts else np.zeros(0, np.float32)
+    def hidden(self, near: np.ndarray) -> np.ndarray:
+        out = self.weights[0][0].take(near[0], 0)
+        for table, row in zip(self.weights[0][1:], near[1:], strict=True):
+            out += table.take(row, 0)
+        np.tanh(out, out=out)
+        out[:, -1] = 1
+        return out
+
+    def log_probs(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Log-probability of every token of some texts given its neighbours, whatever the other texts are."""
+        near, target = windows(texts)
+        top, leaf = (np.rint(w * GRAIN) / GRAIN for w in map(np.float64, self.weights[1:]))
+        out = np.zeros(len(target))
+        for at in range(0, len(target), BATCH):
+            pick = at + np.argsort(target[at:at + BATCH], kind="stable")
+            group, member = np.divmod(target[pick], MEMBERS)
+            hidden = np.rint(self.hidden(near[:, pick]).astype(np.float64) * GRAIN) / GRAIN
+            inner = within_groups(hidden, leaf, np.searchsorted(group, np.arange(GROUPS + 1)))
+            out[pick] = log_softmax((top.T @ hidden.T).astype(np.float32), group)
+            out[pick] += log_softmax(inner.astype(np.float32), member)
+        return out
 
     def learn(self, near: np.ndarray, target: np.ndarray) -> None:
-        """One AdaGrad step on a batch."""
-        hidden, error = self.forward(near)
-        total = np.exp(error, out=error).sum(0)
-        error[target, np.arange(len(target))] -= total
-        scale = 1 / (total * len(target))
-        back = (self.weights[2] @ error) * scale * (1 - hidden * hidden).T
-        table = self.weights[0]
-        places = (near + np.arange(len(near))[:, None] * table.shape[1]).ravel()
-        inputs = np.stack([np.bincount(places, np.tile(row, len(near)), len(near) * table.shape[1])
-                           for row in back.astype(np.float64)], 1).astype(np.float32).reshape(table.shape)
-        for weight, square, slope in zip(self.weights, self.squares,
-                                         (inputs, back.sum(1), (error @ (hidden * scale[:, None])).T, error @ scale),
-                                         strict=True):
+        """One AdaGrad step on a batch whose targets are in ascending order."""
+        table, top, leaf = self.weights
+        group, member = np.divmod(target, MEMBERS)
+        ends = np.searchsorted(group, np.arange(GROUPS + 1))
+        hidden = self.hidden(near)
+        outer = softmax_slopes(top.T @ hidden.T, group)
+        inner = softmax_slopes(within_groups(hidden, leaf, ends), member)
+        back, leaf_slope = outer.T @ top.T, np.zeros_like(leaf)
+        for g in np.flatnonzero(np.diff(ends)):
+            rows = slice(ends[g], ends[g + 1])
+            leaf_slope[g] = (inner[:, rows] @ hidden[rows]).T
+            back[rows] += inner[:, rows].T @ leaf[g].T
+        back *= 1 - hidden * hidden
+        table_slope = np.zeros_like(table)
+        for slope, row in zip(table_slope, near, strict=True):
+            order = np.argsort(row, kind="stable")
+            seen = row[order]
+            first = np.flatnonzero(np.diff(seen, prepend=-1))
+            slope[seen[first]] = np.add.reduceat(back.take(order, 0), first)
+        for weight, square, slope in zip(self.weights, self.squares, (table_slope, (outer @ hidden).T, leaf_slope), strict=True):
             square += slope * slope
             weight -= RATE * slope / np.sqrt(square)
 
     def study(self, texts: list[np.ndarray]) -> None:
         """Learn once from every token of some texts, in mixed order."""
-        near, target = np.concatenate([self.windows(t) for t in texts], 1), np.concatenate(texts)
+        near, target = windows(texts)
         order = np.random.default_rng(5).permutation(len(target))
         for at in range(0, len(order), BATCH):
             pick = order[at:at + BATCH]
+            pick = pick[np.argsort(target[pick], kind="stable")]
             self.learn(near[:, pick], target[pick])
 
 
@@ -156,7 +213,7 @@ def fit_vocabulary(docs: DataFrame, text_col: str = "text", common: int = COMMON
     """Counts over every word of ``docs``; only words with more than one in ``common`` places reach the driver."""
     counts = (docs.select(text_col).mapInArrow(count_words, "word long, n long")
               .groupBy("word").agg(F.sum("n").alias("n")).persist(StorageLevel.DISK_ONLY))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().rename_axis("rank").reset_index().sort_values("word")
     frequent = top["word"].to_numpy(np.int64)
     unsigned = F.pmod(F.col("word"), F.lit(CLASSES))  # 2 ** 64 is a multiple of CLASSES
     sizes = {r[0]: r[1] for r in counts.groupBy(unsigned).agg(F.sum("n")).collect()}
@@ -165,7 +222,14 @@ def fit_vocabulary(docs: DataFrame, text_col: str = "text", common: int = COMMON
     words, n = known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
     own = np.bincount((frequent.view(np.uint64) % np.uint64(CLASSES)).astype(np.int64), top["n"], CLASSES)
     totals = np.array([sizes.get(i, 0) for i in range(CLASSES)]) - own + 1
-    return Vocabulary(frequent, np.log(totals), n_words, words, np.log(n), counts)
+    # Words seen once need no look-up when scoring: the table has no bit for them, or another word's.
+    at = F.col("word").bitwiseAND(REPEAT_BITS - 1)
+    bit = F.expr(f"shiftleft(1L, cast(word & {REPEAT_BITS - 1} & 63 as int))")
+    bits = (counts.where((F.col("n") > 1) & (F.col("n") <= n_words / common)).groupBy(F.shiftright(at, 6).alias("at"))
+            .agg(F.bit_or(bit).alias("bits")).toPandas())
+    repeated = np.zeros(REPEAT_BITS // 64, np.int64)
+    repeated[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    return Vocabulary(frequent, top["rank"].to_numpy(np.int64), np.log(totals), n_words, words, np.log(n), repeated, counts)
 
 
 def fit_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
@@ -173,7 +237,7 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
     """Train on every word of ``docs``, in tasks of about ``task_words`` words each."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [vocabulary.tokens(t.as_py()).astype(np.uint8).tobytes() for t in batch.column(0)]
+            tokens = [vocabulary.tokens(t.as_py()).astype(np.int16).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary())], ["tokens"])
 
     mixed = F.xxhash64("tokens")
@@ -196,7 +260,7 @@ def train_round(texts: DataFrame, network: WindowNetwork) -> WindowNetwork:
         waiting, size, seen = [], 0, False
         for batch in batches:
             for text in batch.column(0):
-                waiting.append(np.frombuffer(text.as_py(), np.uint8))
+                waiting.append(np.frombuffer(text.as_py(), np.int16))
                 size, seen = size + len(waiting[-1]), True
                 if size >= BLOCK:
                     own.study(waiting)
@@ -231,12 +295,24 @@ def score_fluency(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwor
     @F.pandas_udf("n_words long, log_likelihood double, rare array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         words, net = shared.value[0], WindowNetwork(shared.value[1])
-        rows = []
+        rows, waiting = [], []
+
+        def flush() -> None:
+            ends = np.cumsum([0, *map(len, waiting)])
+            logs = net.log_probs(waiting)
+            for row, start, end in zip(rows[-len(waiting):], ends, ends[1:], strict=False):
+                row[1] += float(logs[start:end].sum())
+            waiting.clear()
+
         for text in texts:
             hashes = word_hashes(text)
             tokens = words.tokens_of(hashes)
-            shares, rare = words.class_shares(hashes, tokens)
-            rows.append((len(tokens), float(net.log_probs(tokens).sum(dtype=np.float64) + shares), rare))
+            rows.append([len(tokens), *words.class_shares(hashes, tokens)])
+            waiting.append(tokens)
+            if sum(map(len, waiting)) >= SCORED:
+                flush()
+        if waiting:
+            flush()
         return pd.DataFrame(rows, columns=["n_words", "log_likelihood", "rare"])
 
     # Each text becomes one row with its id and sums, at place 0, and one for each word still to be looked up.

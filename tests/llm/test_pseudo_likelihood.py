@@ -12,14 +12,43 @@ from tessera.llm import pseudo_likelihood as lm
 
 
 def test_log_probabilities_equal_a_word_by_word_network():
-    net, tokens = lm.WindowNetwork(), np.array([3, 200, 3, 7, 255, 0])
-    table, bias, out, out_bias = net.weights
-    got = net.log_probs(tokens)
+    net, tokens = lm.WindowNetwork(), np.array([3, 200, 3, 7, 1999, 0, 2047])
+    table, top, leaf = net.weights
+    got = net.log_probs([np.array([5, 6]), tokens, np.array([], int)])[2:]
+    assert (got == net.log_probs([tokens])).all()
+
+    def seen(at):
+        if not 0 <= at < len(tokens):
+            return lm.NEAR_WORDS + lm.CLASSES
+        return tokens[at] if tokens[at] < lm.NEAR_WORDS else lm.NEAR_WORDS + tokens[at] % lm.CLASSES
+
     for i, token in enumerate(tokens):
-        near = [tokens[i + o] if 0 <= i + o < len(tokens) else lm.WIDTH for o in lm.OFFSETS]
-        logits = np.tanh(bias + sum(table[k][t] for k, t in enumerate(near))) @ out + out_bias
-        share = np.exp(logits) / np.exp(logits).sum()
-        assert share.sum() == pytest.approx(1, rel=1e-5) and got[i] == pytest.approx(np.log(share[token]), rel=1e-4)
+        hidden = np.append(np.tanh(sum(table[k][seen(i + o)] for k, o in enumerate(lm.OFFSETS)))[:-1], 1)
+        groups = np.exp(hidden @ top)
+        shares = np.concatenate([groups[g] / groups.sum() * np.exp(row) / np.exp(row).sum()
+                                 for g, row in enumerate(hidden @ leaf)])
+        assert shares.sum() == pytest.approx(1, rel=1e-5) and got[i] == pytest.approx(np.log(shares[token]), rel=1e-4)
+
+
+def test_learning_follows_the_slope_of_the_mean_log_probability():
+    dice = np.random.default_rng(3)
+    texts = [dice.integers(0, lm.OUTSIDE, 40) for _ in range(3)]
+    near, target = lm.windows(texts)
+    order = np.argsort(target)
+    net = lm.WindowNetwork()
+    net.squares = [np.zeros_like(w) + 1e-30 for w in net.weights]
+    before = [w.copy() for w in net.weights]
+    net.learn(near[:, order], target[order])
+    slopes = [np.sqrt(s) for s in net.squares]
+    for part, weight in enumerate(before):
+        place = np.unravel_index(slopes[part].argmax(), weight.shape)
+        means = []
+        for step in (-0.01, 0.01):
+            moved = [w.copy() for w in before]
+            moved[part][place] += step
+            means.append(lm.WindowNetwork(moved).log_probs(texts).mean())
+        assert abs(means[1] - means[0]) / 0.02 == pytest.approx(slopes[part][place], rel=0.02)
+        assert (means[1] > means[0]) == (net.weights[part][place] > weight[place])
 
 
 def test_texts_in_order_score_above_shuffled_ones(spark, monkeypatch):
@@ -46,7 +75,7 @@ def test_every_document_is_learned_from_in_several_tasks(spark, monkeypatch):
     words, trained, sizes = lm.fit_vocabulary(docs), lm.train_round, []
 
     def count_round(texts, network):
-        sizes.extend(texts.rdd.mapPartitions(lambda rows: [sum(len(r.tokens) for r in rows)]).collect())
+        sizes.extend(texts.rdd.mapPartitions(lambda rows: [sum(len(r.tokens) // 2 for r in rows)]).collect())
         return trained(texts, network)
 
     monkeypatch.setattr(lm, "train_round", count_round)
@@ -57,12 +86,12 @@ def test_every_document_is_learned_from_in_several_tasks(spark, monkeypatch):
 
 
 def test_a_round_ends_with_the_mean_of_its_tasks(spark):
-    texts = [bytes([i, i + 1, i + 2] * 20) for i in range(2)]
+    texts = [np.array([i, i + 1, i + 700] * 20, np.int16).tobytes() for i in range(2)]
     frame = spark.createDataFrame([(bytearray(t),) for t in texts], "tokens binary").repartition(2)
     got, own = lm.train_round(frame, lm.WindowNetwork()), []
     for text in texts:
         own.append(lm.WindowNetwork())
-        own[-1].study([np.frombuffer(text, np.uint8)])
+        own[-1].study([np.frombuffer(text, np.int16)])
     for mean, one, two in zip(got.weights, own[0].weights, own[1].weights, strict=True):
         assert np.allclose(mean, (one + two) / 2, atol=1e-5)
 
@@ -83,7 +112,7 @@ def test_words_of_a_class_score_by_their_own_counts(spark):
         share = 1.0
         if token[word] >= lm.FREQUENT:
             share = counts.get(word, 1) / (1 + sum(n for w, n in counts.items() if token[w] == token[word]))
-        assert got == pytest.approx(net.log_probs(np.array([token[word]]))[0] + np.log(share), rel=1e-5)
+        assert got == pytest.approx(net.log_probs([np.array([token[word]])])[0] + np.log(share), rel=1e-5)
 
 
 def test_empty_table(spark):
