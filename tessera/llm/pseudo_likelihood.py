@@ -209,27 +209,33 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64))], ["word", "n"])
 
 
+def to_arrays(rows: DataFrame, order: str | None = None) -> list[np.ndarray]:
+    """The columns of ``rows`` on the driver, in order of one of them; no Python object per row is made."""
+    table = rows.toArrow()
+    return [column.to_numpy() for column in (table.sort_by(order) if order else table).columns]
+
+
 def fit_vocabulary(docs: DataFrame, text_col: str = "text", common: int = COMMON) -> Vocabulary:
     """Counts over every word of ``docs``; only words with more than one in ``common`` places reach the driver."""
     counts = (docs.select(text_col).mapInArrow(count_words, "word long, n long")
               .groupBy("word").agg(F.sum("n").alias("n")).persist(StorageLevel.DISK_ONLY))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().rename_axis("rank").reset_index().sort_values("word")
-    frequent = top["word"].to_numpy(np.int64)
+    top, top_n = to_arrays(counts.orderBy(F.desc("n"), "word").limit(FREQUENT))
+    ranks = np.argsort(top)
+    frequent = top[ranks]
     unsigned = F.pmod(F.col("word"), F.lit(CLASSES))  # 2 ** 64 is a multiple of CLASSES
     sizes = {r[0]: r[1] for r in counts.groupBy(unsigned).agg(F.sum("n")).collect()}
     n_words = sum(sizes.values())
-    known = counts.where(F.col("n") > n_words / common).toPandas().sort_values("word")
-    words, n = known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
-    own = np.bincount((frequent.view(np.uint64) % np.uint64(CLASSES)).astype(np.int64), top["n"], CLASSES)
+    words, n = to_arrays(counts.where(F.col("n") > n_words / common), "word")
+    own = np.bincount((top.view(np.uint64) % np.uint64(CLASSES)).astype(np.int64), top_n, CLASSES)
     totals = np.array([sizes.get(i, 0) for i in range(CLASSES)]) - own + 1
     # Words seen once need no look-up when scoring: the table has no bit for them, or another word's.
     at = F.col("word").bitwiseAND(REPEAT_BITS - 1)
     bit = F.expr(f"shiftleft(1L, cast(word & {REPEAT_BITS - 1} & 63 as int))")
-    bits = (counts.where((F.col("n") > 1) & (F.col("n") <= n_words / common)).groupBy(F.shiftright(at, 6).alias("at"))
-            .agg(F.bit_or(bit).alias("bits")).toPandas())
+    places, bits = to_arrays(counts.where((F.col("n") > 1) & (F.col("n") <= n_words / common))
+                             .groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(bit).alias("bits")))
     repeated = np.zeros(REPEAT_BITS // 64, np.int64)
-    repeated[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    return Vocabulary(frequent, top["rank"].to_numpy(np.int64), np.log(totals), n_words, words, np.log(n), repeated, counts)
+    repeated[places] = bits
+    return Vocabulary(frequent, ranks, np.log(totals), n_words, words, np.log(n), repeated, counts)
 
 
 def fit_network(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
@@ -272,13 +278,13 @@ def train_round(texts: DataFrame, network: WindowNetwork) -> WindowNetwork:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)),
                                               pa.array(np.rint(values / UNIT).astype(np.int64))], ["place", "units"])
 
-    means = (texts.mapInArrow(train, "place int, units long").groupBy("place")
-             .agg((F.sum("units") / F.count("*")).alias("mean")).toPandas().sort_values("place"))
+    _, means = to_arrays(texts.mapInArrow(train, "place int, units long").groupBy("place")
+                         .agg((F.sum("units") / F.count("*")).alias("mean")), "place")
     shared.unpersist()
-    if means.empty:
+    if not len(means):
         return network
     arrays = network.weights + network.squares
-    parts = np.split((means["mean"].to_numpy() * UNIT).astype(np.float32), np.cumsum([a.size for a in arrays])[:-1])
+    parts = np.split((means * UNIT).astype(np.float32), np.cumsum([a.size for a in arrays])[:-1])
     arrays = [part.reshape(a.shape) for part, a in zip(parts, arrays, strict=True)]
     return WindowNetwork(arrays[:len(network.weights)], arrays[len(network.weights):])
 
