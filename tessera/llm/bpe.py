@@ -89,6 +89,14 @@ def splitter(spec: dict) -> Callable[[str], list[str]]:
     return regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
 
 
+@cache
+def library_tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class Memory(dict):
     """Results of ``compute`` by text: the first ``CACHED_WORDS`` short ones are kept."""
 
@@ -125,6 +133,7 @@ class Bpe:
         self.bytes_of = {c: b for b, c in enumerate(self.symbols)}
         drops_space = bool(self.suffix) and not self.split(" ")
         self.cut = (BARE if drops_space else SPACED).findall
+        self.library = partial(library_tokenizer, path)
         self.pieces = Memory(lambda piece: array("I", self.merge(piece)).tobytes())
         self.words = Memory(self.encode_plain)
 
@@ -153,7 +162,13 @@ class Bpe:
         return [i for i in ids if i >= 0]
 
     def encode_plain(self, text: str) -> bytes:
-        """Ids of a text without added tokens."""
+        """Ids of a text without added tokens.
+
+        Characters newer than Python's Unicode tables may be letters to the tokenizers library, which
+        then cuts and folds them in its own way; it encodes such texts itself.
+        """
+        if not text.isascii() and "Cn" in map(unicodedata.category, text):
+            return array("I", self.library().encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.pieces.__getitem__, self.split(self.normalize(text))))
 
     def encode(self, text: str | None) -> bytes:
@@ -190,7 +205,7 @@ class LibraryBpe(Bpe):
 
     def __init__(self, path: str) -> None:
         super().__init__(path)
-        self.model = Tokenizer.from_file(path).model
+        self.model = library_tokenizer(path).model
         self.merges.clear()  # the library holds its own
 
     def merge(self, piece: str) -> list[int]:

@@ -17,13 +17,13 @@ only gram counts reach the driver.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ LIMIT_DOCS = 20                 # fewest documents that set a language's limit o
 MARGIN = 2.0                    # the limit over the bits per byte that 99 of 100 documents stay within
 FREE_BITS = 256                 # what numbers or names may cost besides, in a text of any length
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SCORE_SCHEMA = "lang_pred string, score double, fits boolean"
 
 

@@ -10,7 +10,7 @@ from helpers import docs_frame
 
 from tessera.llm import language, quality, toxicity
 
-ODD = [None, "", " \n", "12 34 !!", "x", "the and of " * 20000, "the and of " * 20000]
+ODD = [None, "", " \n", "12 34 !! ½ ² ①", "x", "the and of " * 20000, "the and of " * 20000]
 
 
 def held_out_rows(result, labels, column):

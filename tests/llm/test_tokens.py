@@ -18,7 +18,7 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 PARTS = ["the", "The", " ", "  ", "\n", "\n\n", "\t", "\r\n", "don't", "'s", "'LL", "123", "4.5", "...", "!?", "_", "x" * 70,
          "<|endoftext|>", "<|startoftext|>", "<|end", "naïve", "Straße", "ñ", "中文字", "ΣΑΣ", "😀👍🏽",
          *map(chr, (0, 0x1C, 0x1F, 0x85, 0xA0, 0xBD, 0x130, 0x17F, 0x301, 0x967, 0x2003, 0x200B, 0x212A, 0x3000, 0xFB01,
-                    0xFEFF, 0x1D4B3))]
+                    0xFEFF, 0x1D4B3, 0x378, 0x1C89, 0xA7CB, 0x10D50, 0x1E5D0))]
 
 
 def odd_texts(n=3000):
