@@ -10,6 +10,9 @@ within reach out of those still unseen, and goes on from the ones it took; it
 returns one link per fingerprint, which connects whatever all pairs would
 connect.  A key that very many fingerprints share is cut into tiles, and each
 pair of tiles is searched as a task's work of bounded size.
+
+All tables here grow with the corpus and are joined round after round, so no
+join may broadcast one: each would pass through the driver's memory.
 """
 
 from __future__ import annotations
@@ -73,6 +76,11 @@ def block_keys(bits: Column, max_bits: int) -> Column:
                      for i, m in enumerate(masks)])
 
 
+def join_by_key(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """A join that meets in tasks only, however small Spark takes a side to be."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def reach(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, np.ndarray]]:
     """Connected sets among ``prints``: the start of each search and the others it reached."""
     unseen = prints
@@ -127,7 +135,7 @@ def close_links(prints: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame
     shared = keyed.groupBy("choice", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     tiles = F.ceil(F.col("n") / tile).cast("int")
     mine = F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int")
-    members = (keyed.join(shared, ["choice", "bits"]).withColumn("tiles", tiles).withColumn("mine", mine)
+    members = (join_by_key(keyed, shared, ["choice", "bits"]).withColumn("tiles", tiles).withColumn("mine", mine)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
                .select("choice", "bits", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
                        "print"))
@@ -146,7 +154,7 @@ def connect(links: DataFrame) -> DataFrame:
     def hang(pairs: DataFrame, larger: bool) -> DataFrame:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else pairs
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        joined = both.join(lowest, "a")
+        joined = join_by_key(both, lowest, "a")
         if larger:
             moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         else:
@@ -172,10 +180,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ma
     prints = materialize(rows.groupBy("print").agg(
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "print")).alias("first")))
     roots = materialize(connect(close_links(prints.select("print"), max_bits)))
-    sets = (prints.join(roots, F.col("print") == F.col("node"), "left")
+    sets = (join_by_key(prints, roots, F.col("print") == F.col("node"), "left")
             .select("print", "first", F.coalesce("root", "print").alias("root")))
     firsts = sets.groupBy("root").agg(F.min("first").alias("first"))
-    return rows.join(sets.select("print", "root").join(firsts, "root").select("print", "first"), "print")
+    return join_by_key(rows, join_by_key(sets.select("print", "root"), firsts, "root").select("print", "first"), "print")
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -199,7 +207,7 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = _grouped(docs, id_col, text_col, shingle_words, max_bits).select(
         F.concat_ws(":", F.col("first.id").cast("string"), F.col("first.print").cast("string")).alias(key)).distinct()
     own = F.concat_ws(":", F.col(id_col).cast("string"), fingerprint_of(F.col(text_col), shingle_words).cast("string"))
-    return docs.withColumn(key, own).join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    return join_by_key(docs.withColumn(key, own), firsts, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,18 @@ def test_fingerprint_of_a_long_text_adds_up_its_parts(monkeypatch):
     text = " ".join(f"Word{i % 977}" for i in range(3000))
     monkeypatch.setattr(simhash, "HASHES_AT_ONCE", 100)
     assert simhash.fingerprint(text) % 2**64 == plain_fingerprint(text)
+
+
+def test_no_join_sends_a_table_through_the_driver(spark, monkeypatch):
+    plans, write = [], simhash.materialize
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(simhash, "materialize", noted)
+    docs = docs_frame(spark, [f"a b c d e f g {i % 7}" for i in range(40)])
+    noted(simhash.near_groups(docs))
+    noted(simhash.one_of_each_group(docs))
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
