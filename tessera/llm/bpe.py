@@ -169,7 +169,10 @@ class Bpe:
         """
         if not text.isascii() and "Cn" in map(unicodedata.category, text):
             return array("I", self.library().encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.pieces.__getitem__, self.split(self.normalize(text))))
+        pieces = self.split(self.normalize(text))
+        if len(pieces) == 1:  # remembered as a word, so not once more as a piece
+            return self.pieces.get(pieces[0]) or self.pieces.compute(pieces[0])
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers; null counts as empty.
