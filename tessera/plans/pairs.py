@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import geometry as G
 from tessera.operators import joins as J
 from tessera.operators.grid import Cover, grid_join, prefix, suggest_size, typical_extent
+from tessera.operators.rings import spread, with_shape_gap
 from tessera.plans.common import (AREAS_SQL, BEACONS_SQL, POINTS_FULL_SQL, POINTS_SQL,
                                   PROBES_SQL, ZONES_SQL, with_sql)
 from tessera.sources import tables as T
@@ -56,6 +57,16 @@ def _areas(spark, root, tag):
     return J.with_envelope(prefix(T.areas(spark, root), tag), f"{tag}ring", tag)
 
 
+def _envelope_gap(box: list[Column], tag: str) -> Column:
+    """Distance from a box to the envelope of a ring: never more than to the ring itself."""
+    return G.box_box_dist(*box, *[_c(f"{tag}{c}") for c in ("ex0", "ey0", "ex1", "ey1")])
+
+
+def _slack(d: Column | float) -> Column:
+    """A distance with room for rounding, for tests that come before the exact one."""
+    return (d if isinstance(d, Column) else F.lit(float(d))) * (1 + 1e-9) + 1e-9
+
+
 # ---------------------------------------------------------------------------
 # point distance joins
 # ---------------------------------------------------------------------------
@@ -317,16 +328,16 @@ def beacon_area_overlap_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _area_area(spark, root, d: float) -> DataFrame:
-    a, b = _areas(spark, root, "a_"), _areas(spark, root, "b_")
+    a, b = spread(_areas(spark, root, "a_")), spread(_areas(spark, root, "b_"))
     size = suggest_size(_area_size(a, "a_") or 0.0, 2 * d, J.MIN_CELL)
+    near = ((_c("a_area_id") < _c("b_area_id"))
+            & (_envelope_gap([_c(f"a_{c}") for c in ("ex0", "ey0", "ex1", "ey1")], "b_") <= _slack(d)))
     if d == 0:
-        cond = (_c("a_area_id") < _c("b_area_id")) & G.rings_meet(_c("a_edges"), _c("b_edges"))
+        cond = near & G.rings_meet(_c("a_edges"), _c("b_edges"))
         pairs = grid_join(a, b, size, J.envelope_cover("a_"), J.envelope_cover("b_"), cond)
         return pairs.withColumn("dist", F.lit(0.0))
-    dist = G.rings_dist(_c("a_edges"), _c("b_edges"))
-    cond = (_c("a_area_id") < _c("b_area_id")) & (dist <= F.lit(float(d)))
-    pairs = grid_join(a, b, size, J.envelope_cover("a_", d), J.envelope_cover("b_"), cond)
-    return pairs.withColumn("dist", dist)
+    pairs = grid_join(a, b, size, J.envelope_cover("a_", d), J.envelope_cover("b_"), near)
+    return with_shape_gap(pairs, _c("a_edges"), _c("b_edges"), F.lit(float(d)), ["a_area_id", "b_area_id"])
 
 
 def area_overlap_join(spark: SparkSession, root: str) -> DataFrame:
