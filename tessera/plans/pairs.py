@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import geometry as G
 from tessera.operators import joins as J
 from tessera.operators.grid import Cover, grid_join, prefix, suggest_size, typical_extent
-from tessera.operators.rings import spread, with_shape_gap
+from tessera.operators.rings import point_edges, spread, with_shape_gap
 from tessera.plans.common import (AREAS_SQL, BEACONS_SQL, POINTS_FULL_SQL, POINTS_SQL,
                                   PROBES_SQL, ZONES_SQL, with_sql)
 from tessera.sources import tables as T
@@ -312,13 +312,13 @@ def zone_area_overlap_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _beacon_area(spark, root, d: float) -> DataFrame:
-    c, g = _beacons(spark, root, "c_"), _areas(spark, root, "g_")
+    c, g = spread(_beacons(spark, root, "c_")), spread(_areas(spark, root, "g_"))
     size = suggest_size(_beacon_size(c, "c_") or 0.0, _area_size(g, "g_") or 0.0, 2 * d, J.MIN_CELL)
-    pdist = G.point_ring_dist(_c("g_edges"), _c("c_cx"), _c("c_cy"))
-    gapd = G.circle_gap(pdist, _c("c_r"))
+    x, y, reach = _c("c_cx"), _c("c_cy"), _slack(_c("c_r") + float(d))
     pairs = grid_join(c, g, size, J.circle_cover("c_cx", "c_cy", "c_r", d), J.envelope_cover("g_"),
-                      gapd <= F.lit(float(d)))
-    return pairs.withColumn("dist", gapd)
+                      _envelope_gap([x, y, x, y], "g_") <= reach)
+    pairs = with_shape_gap(pairs, _c("g_edges"), point_edges(x, y), reach, ["c_beacon_id", "g_area_id", "c_r"])
+    return pairs.withColumn("dist", G.circle_gap(_c("dist"), _c("c_r"))).where(_c("dist") <= float(d))
 
 
 def beacon_area_overlap_join(spark: SparkSession, root: str) -> DataFrame:

@@ -42,6 +42,10 @@ def test_areas_of_many_vertices_by_distance(spark, folder):
     assert found(pairs.area_distance_join(spark, folder)) == {(i, i + 1): 0.5 for i in range(23)}
 
 
+def test_beacons_by_distance_from_areas(spark, folder):
+    assert found(pairs.beacon_area_distance_join(spark, folder)) == {(1, 0): 0.25, (2, 0): 0.0, (3, 0): 0.0}
+
+
 def test_gaps_do_not_depend_on_how_many_edges_are_measured_together(monkeypatch):
     dice = np.random.default_rng(4)
     def shapes():
