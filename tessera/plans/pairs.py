@@ -435,14 +435,13 @@ SELECT * FROM j WHERE dist <= 0.1"""
 
 def probe_area_distance_join(spark: SparkSession, root: str, d: float = 0.5) -> DataFrame:
     """Valid probes with valid areas within ``d`` (0 strictly inside)."""
-    q, g = _probes(spark, root, "q_"), _areas(spark, root, "g_")
+    q, g = spread(_probes(spark, root, "q_")), spread(_areas(spark, root, "g_"))
     size = suggest_size(_area_size(g, "g_") or 0.0, 2 * d, J.MIN_CELL)
-    dist = G.point_ring_dist(_c("g_edges"), _c("q_x"), _c("q_y"))
-    near = G.ring_within(_c("g_edges"), _c("q_x"), _c("q_y"), d)
+    x, y = _c("q_x"), _c("q_y")
     pairs = grid_join(g, q, size, J.envelope_cover("g_", d), Cover.point("q_x", "q_y"),
-                      near, right_key=["q_probe_id"])
-    return pairs.select(F.col("q_probe_id").alias("probe_id"), F.col("g_area_id").alias("area_id"),
-                        dist.alias("dist"))
+                      _envelope_gap([x, y, x, y], "g_") <= _slack(d), right_key=["q_probe_id"])
+    pairs = with_shape_gap(pairs, _c("g_edges"), point_edges(x, y), F.lit(float(d)), ["q_probe_id", "g_area_id"])
+    return pairs.select(F.col("q_probe_id").alias("probe_id"), F.col("g_area_id").alias("area_id"), "dist")
 
 
 def zone_area_distance_join(spark: SparkSession, root: str, d: float = 0.5) -> DataFrame:

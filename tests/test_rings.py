@@ -50,6 +50,10 @@ def test_beacons_that_reach_areas(spark, folder):
     assert {tuple(r) for r in pairs.beacon_area_overlap_join(spark, folder).collect()} == {(2, 0), (3, 0)}
 
 
+def test_probes_by_distance_from_areas(spark, folder):
+    assert found(pairs.probe_area_distance_join(spark, folder)) == {(1, 0): 0.25, (2, 0): 0.0}
+
+
 def test_gaps_do_not_depend_on_how_many_edges_are_measured_together(monkeypatch):
     dice = np.random.default_rng(4)
     def shapes():
