@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from tessera.functions import geometry as G
 from tessera.operators import joins as J
 from tessera.operators.grid import Cover, grid_join, prefix, suggest_size, typical_extent
-from tessera.operators.rings import point_edges, spread, with_shape_gap
+from tessera.operators.rings import box_edges, point_edges, spread, with_shape_gap
 from tessera.plans.common import (AREAS_SQL, BEACONS_SQL, POINTS_FULL_SQL, POINTS_SQL,
                                   PROBES_SQL, ZONES_SQL, with_sql)
 from tessera.sources import tables as T
 
+INFINITE = float("inf")
+
 
 def _c(name: str) -> Column:
     return F.col(name)
@@ -293,16 +295,20 @@ WHERE {_BB} <= a.r + b.r"""
 
 
 def _zone_area(spark, root, d: float) -> DataFrame:
-    z, g = _zones(spark, root, "z_"), _areas(spark, root, "g_")
+    z, g = spread(_zones(spark, root, "z_")), spread(_areas(spark, root, "g_"))
     size = suggest_size(_zone_size(z, "z_") or 0.0, _area_size(g, "g_") or 0.0, 2 * d, J.MIN_CELL)
     box = [_c(f"z_{c}") for c in ("x0", "y0", "x1", "y1")]
+    near = _envelope_gap(box, "g_") <= _slack(d)
     if d == 0:
-        cond = G.ring_meets_box(_c("g_edges"), *box)
+        cond = near & G.ring_meets_box(_c("g_edges"), *box)
         pairs = grid_join(z, g, size, J.box_cover("z_"), J.envelope_cover("g_"), cond)
         return pairs.withColumn("dist", F.lit(0.0))
-    dist = G.ring_box_dist(_c("g_edges"), *box)
-    pairs = grid_join(z, g, size, J.box_cover("z_", d), J.envelope_cover("g_"), dist <= F.lit(float(d)))
-    return pairs.withColumn("dist", dist)
+    pairs = grid_join(z, g, size, J.box_cover("z_", d), J.envelope_cover("g_"), near)
+    # a box without end is cut off well beyond reach of the ring
+    far = 2 * float(d) + 1
+    ends = [F.when(F.abs(v) == INFINITE, _c(f"g_e{side}") + way).otherwise(v)
+            for v, side, way in zip(box, ("x0", "y0", "x1", "y1"), (-far, -far, far, far), strict=True)]
+    return with_shape_gap(pairs, _c("g_edges"), box_edges(*ends), F.lit(float(d)), ["z_zone_id", "g_area_id"])
 
 
 def zone_area_overlap_join(spark: SparkSession, root: str) -> DataFrame:

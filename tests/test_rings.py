@@ -54,6 +54,10 @@ def test_probes_by_distance_from_areas(spark, folder):
     assert found(pairs.probe_area_distance_join(spark, folder)) == {(1, 0): 0.25, (2, 0): 0.0}
 
 
+def test_zones_by_distance_from_areas_with_boxes_without_end(spark, folder):
+    assert found(pairs.zone_area_distance_join(spark, folder)) == {(1, 0): 0.25, (2, 0): 0.25, (3, 0): 0.0}
+
+
 def test_gaps_do_not_depend_on_how_many_edges_are_measured_together(monkeypatch):
     dice = np.random.default_rng(4)
     def shapes():
