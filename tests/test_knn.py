@@ -110,3 +110,15 @@ def test_prefix_sum_equals_window(spark):
     want = sorted((r["id"], r["running"]) for r in df.withColumn(
         "running", F.coalesce(F.sum("n").over(w), F.lit(0))).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("held", [7, 500_000])
+def test_tasks_pass_on_only_the_nearest_candidates(spark, monkeypatch, held):
+    monkeypatch.setattr(K, "PAIRS_AT_ONCE", held)
+    rnd = random.Random(3)
+    rows = [(i % 3, i, float(rnd.randint(0, 40))) for i in range(600)]
+    pairs = spark.createDataFrame(rows, "a long, b long, dist double").coalesce(1)
+    kept = {tuple(r) for r in K.nearest_in_task(pairs, 4).collect()}
+    best = {r for a in range(3) for r in sorted((r for r in rows if r[0] == a), key=lambda r: (r[2], r[1]))[:4]}
+    assert best <= kept <= set(rows)
+    assert held == 7 or kept == best
