@@ -13,8 +13,8 @@ For every left row, its k nearest right rows.  The join runs in rounds over
 a grid whose cell side grows by ``growth`` each round.  In a round each
 unresolved left row is paired with the right rows of the cells within one
 cell side ``s`` of it (a grid equi join), the k best candidates are kept per
-left row (a ``row_number`` window that Spark limits inside each task before
-the shuffle), and the left row is *resolved* when it has k candidates and
+left row (first in memory inside each task, see ``nearest_in_task``, then by a
+``row_number`` window over what is left), and the left row is *resolved* when it has k candidates and
 the k-th lies within ``s``: every right row closer than that was a candidate,
 so the answer and its tie order are exact.  Left rows not yet resolved go to
 the next round with a larger cell.  Each round's output and the remaining
@@ -227,7 +227,7 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *,
             cond = F.col(left_key) != F.col(right_key)
         pairs = grid_join(todo, right, size, Cover.grown_point(lx, ly, size), rc, cond,
                           right_key=[right_key])
-        best = (pairs.select(left_key, right_key, dist.alias("dist"))
+        best = (nearest_in_task(pairs.select(left_key, right_key, dist.alias("dist")), k)
                 .withColumn("rn", F.row_number().over(order))
                 .filter(F.col("rn") <= k))
         best = materialize(best)
