@@ -1,5 +1,7 @@
 """The grid equi join equals the brute-force theta join, also where crowded cells are split."""
 
+import itertools
+import math
 import random
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators import joins as J
-from tessera.operators.grid import Cover, all_of, grid_join, prefix, split_crowds
+from tessera.operators.grid import SPAN, Cover, all_of, grid_join, point_cells, prefix, split_crowds
 
 
 def _points(spark, n, seed, crowd=0):
@@ -150,3 +152,24 @@ def test_boxes_of_any_size_meet_once(spark):
     inside = J.points_in_boxes(points, a, 1.0, point_xy=("x", "y"), box=("a_x0", "a_y0", "a_x1", "a_y1"), point_key=["id"])
     brute = a.crossJoin(points).where(G.in_box("x", "y", "a_x0", "a_y0", "a_x1", "a_y1"))
     assert sorted(inside.select("a_id", "id").collect()) == sorted(brute.select("a_id", "id").collect())
+
+
+def test_all_boxes_of_a_point_follow_one_another(spark):
+    # made-up boxes around the origin, up to 20 small cells wide; results in this order take far less room when written
+    boxes = spark.createDataFrame([(i, -0.1 * i, -0.1 * i, 0.1 * i, 0.2 * i) for i in range(1, 40)],
+                                  "b_id long, b_x0 double, b_y0 double, b_x1 double, b_y1 double")
+    points = prefix(_points(spark, 400, 8, crowd=60), "a_")
+    box = ("b_x0", "b_y0", "b_x1", "b_y1")
+    got = J.points_in_boxes(points, boxes, 0.4, point_xy=("a_x", "a_y"), box=box, point_key=["a_id"], span=SPAN)
+    runs = got.select("a_id", "b_id").rdd.mapPartitions(
+        lambda rows: [(k, sorted(r.b_id for r in g)) for k, g in itertools.groupby(rows, lambda r: r.a_id)]).collect()
+    brute = (points.crossJoin(boxes).filter(G.in_box("a_x", "a_y", *box)).groupBy("a_id")
+             .agg(F.sort_array(F.collect_list("b_id")).alias("ids")).collect())
+    assert sorted(runs) == sorted((r.a_id, r.ids) for r in brute)
+
+
+def test_cells_for_points_follow_the_typical_box(spark):
+    # made-up sides: most boxes are 3 wide, one is huge and one has no end
+    sides = spark.createDataFrame([(3.0,)] * 300 + [(1e9,), (float("inf"),)], "w double")
+    assert point_cells(sides, F.lit(0.0), F.lit(0.0), F.col("w"), F.lit(1.0)) == pytest.approx(1.0)
+    assert point_cells(sides.limit(0), F.lit(0.0), F.lit(0.0), F.col("w"), F.lit(1.0)) is None
