@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators import knn as K
+from tessera.operators import nearest
 from tessera.operators.grid import Cover
 
 
@@ -122,3 +123,16 @@ def test_tasks_pass_on_only_the_nearest_candidates(spark, monkeypatch, held):
     best = {r for a in range(3) for r in sorted((r for r in rows if r[0] == a), key=lambda r: (r[2], r[1]))[:4]}
     assert best <= kept <= set(rows)
     assert held == 7 or kept == best
+
+
+def test_crowded_boxes_are_settled_by_the_smallest_keys(spark, monkeypatch):
+    # made-up points on a line, the last just outside a box by less than distances are rounded to
+    monkeypatch.setattr(nearest, "FIRST_POINTS", 10)
+    points = spark.createDataFrame([(i, float(i % 50), 0.0) for i in range(1, 3000)] + [(0, 9 + 2e-10, 0.0)],
+                                   "point_id long, x double, y double")
+    boxes = spark.createDataFrame([(1, 0.0, 0.0, 49.0, 0.0), (2, 7.0, -1.0, 9.0, 1.0), (3, 60.0, 0.0, 70.0, 1.0)],
+                                  "zone_id long, x0 double, y0 double, x1 double, y1 double")
+    got = nearest.smallest_inside(boxes, points, 3, box_key="zone_id", point_key="point_id",
+                                  box=("x0", "y0", "x1", "y1"), xy=("x", "y"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 0, 0.0), (1, 2, 1, 0.0), (1, 3, 2, 0.0),
+                                                 (2, 1, 0, 0.0), (2, 2, 7, 0.0), (2, 3, 8, 0.0)]
