@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
-from tessera.operators.grid import MAX_PAIRS, SHARES, Cover, all_of, grid_join, split_crowds, suggest_size
+from tessera.operators.grid import LEVEL_STEP, MAX_PAIRS, SHARES, SPAN, Cover, all_of, grid_join, split_crowds, suggest_size
+from tessera.session import materialize
 
 MIN_CELL = 1e-3
 
@@ -126,6 +127,50 @@ def with_envelope(df: DataFrame, ring: str, tag: str) -> DataFrame:
             .withColumn(f"{tag}ex1", x1).withColumn(f"{tag}ey1", y1))
 
 
+def ring_pieces(rings: DataFrame, tag: str, size: float) -> DataFrame:
+    """Rings with envelope cut into grid cells: ``{tag}mx, {tag}my`` the cell's centre, ``{tag}side`` its side.
+
+    ``{tag}edges`` keeps the edges that can matter to a point of the cell: those
+    at its height that do not lie wholly to its left.  It is null where the
+    cell lies inside the ring, so that its points need no test; cells outside
+    the ring are left out.
+    """
+    def at(name: str) -> Column:
+        return _col(f"{tag}{name}")
+
+    def centres(low: str, high: str) -> Column:
+        cells = F.sequence(F.floor(at(low) / at("side")), F.floor(at(high) / at("side")))
+        return F.explode(F.transform(cells, lambda i: (i + 0.5) * at("side")))
+
+    slack = at("side") * 1e-6
+    level = envelope_cover(tag).level(size * SPAN)
+    rows = (rings.withColumn(f"{tag}side", F.lit(float(size)) * F.pow(F.lit(float(LEVEL_STEP)), level))
+            .withColumn(f"{tag}my", centres("ey0", "ey1"))
+            .withColumn(f"{tag}edges", F.filter(at("edges"), lambda e: (
+                (F.least(e["ay"], e["by"]) <= at("my") + at("side") / 2 + slack)
+                & (F.greatest(e["ay"], e["by"]) >= at("my") - at("side") / 2 - slack))))
+            .withColumn(f"{tag}mx", centres("ex0", "ex1")))
+
+    def not_left(e: Column) -> Column:
+        return F.greatest(e["ax"], e["bx"]) >= at("mx") - at("side") / 2 - slack
+
+    cut = F.exists(at("edges"), lambda e: not_left(e) & (F.least(e["ax"], e["bx"]) <= at("mx") + at("side") / 2 + slack))
+    return (rows.withColumn("_cut", cut).where(F.col("_cut") | G.ring_contains(at("edges"), at("mx"), at("my")))
+            .withColumn(f"{tag}edges", F.when(F.col("_cut"), F.filter(at("edges"), not_left))).drop("_cut"))
+
+
+def points_in_rings(points: DataFrame, rings: DataFrame, size: float, *, point_xy: tuple[str, str], tag: str,
+                    point_key: list[str]) -> DataFrame:
+    """Point x ring pairs with the point strictly inside; ``rings`` as ``with_envelope(..., tag)`` gives them."""
+    px, py = map(_col, point_xy)
+    pieces = materialize(ring_pieces(rings, tag, size).drop(f"{tag}ring"))
+    reach = _col(f"{tag}side") * 0.4  # well inside the cell, so a piece meets the points of that cell only
+    mx, my = _col(f"{tag}mx"), _col(f"{tag}my")
+    inside = _col(f"{tag}edges").isNull() | G.ring_contains(_col(f"{tag}edges"), px, py)
+    return grid_join(pieces, points, size, Cover(mx - reach, my - reach, mx + reach, my + reach),
+                     Cover.point(*point_xy), inside, right_key=point_key)
+
+
 def envelope_cover(tag: str, grow: float = 0.0) -> Cover:
     g = float(grow) * (1 + 1e-9) + (1e-12 if grow else 0.0)
     return Cover.box(f"{tag}ex0", f"{tag}ey0", f"{tag}ex1", f"{tag}ey1", g)

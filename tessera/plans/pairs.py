@@ -192,12 +192,9 @@ WHERE sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)) <= c.r"""
 def point_area_pairs(spark: SparkSession, root: str, point_cols: list[str] | None = None) -> DataFrame:
     """Point x valid area pairs with the point strictly inside (prefixed ``p_``/``g_``)."""
     pts = _points(spark, root, "p_", point_cols)
-    areas = _areas(spark, root, "g_")
-    size = suggest_size(point_cells(areas, *[_c(f"g_{c}") for c in ("ex0", "ey0", "ex1", "ey1")]) or 0.0, J.MIN_CELL)
-    cond = (G.in_box(_c("p_x"), _c("p_y"), _c("g_ex0"), _c("g_ey0"), _c("g_ex1"), _c("g_ey1"))
-            & G.ring_contains(_c("g_edges"), _c("p_x"), _c("p_y")))
-    return grid_join(areas, pts, size, J.envelope_cover("g_"), Cover.point("p_x", "p_y"), cond,
-                     right_key=["p_point_id"], span=SPAN)
+    areas = spread(_areas(spark, root, "g_"))
+    size = suggest_size((point_cells(areas, *[_c(f"g_{c}") for c in ("ex0", "ey0", "ex1", "ey1")]) or 0.0) / 3, J.MIN_CELL)
+    return J.points_in_rings(pts, areas, size, point_xy=("p_x", "p_y"), tag="g_", point_key=["p_point_id"])
 
 
 def points_in_areas_join(spark: SparkSession, root: str) -> DataFrame:

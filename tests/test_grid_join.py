@@ -173,3 +173,20 @@ def test_cells_for_points_follow_the_typical_box(spark):
     sides = spark.createDataFrame([(3.0,)] * 300 + [(1e9,), (float("inf"),)], "w double")
     assert point_cells(sides, F.lit(0.0), F.lit(0.0), F.col("w"), F.lit(1.0)) == pytest.approx(1.0)
     assert point_cells(sides.limit(0), F.lit(0.0), F.lit(0.0), F.col("w"), F.lit(1.0)) is None
+
+
+def test_points_in_rings_need_no_test_inside(spark):
+    # a made-up concave ring with many vertices, and a small triangle
+    star = [(4 * (1 + 0.5 * math.cos(7 * t)) * math.cos(t), 3 * (1 + 0.5 * math.cos(7 * t)) * math.sin(t))
+            for t in [2 * math.pi * i / 200 for i in range(200)]]
+    rings = spark.createDataFrame([(1, [*star, star[0]]), (2, [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)])],
+                                  "g_id long, g_ring array<struct<x double, y double>>")
+    rings = J.with_envelope(rings, "g_ring", "g_")
+    points = prefix(_points(spark, 800, 9), "a_")
+    brute = points.crossJoin(rings).filter(G.ring_contains("g_edges", "a_x", "a_y")).select("a_id", "g_id").collect()
+    for size in (0.01, 0.5, 20.0):
+        got = J.points_in_rings(points, rings, size, point_xy=("a_x", "a_y"), tag="g_", point_key=["a_id"])
+        assert sorted(got.select("a_id", "g_id").collect()) == sorted(brute)
+    pieces = J.ring_pieces(rings, "g_", 0.5)
+    assert pieces.where("g_edges IS NULL").count() > 20
+    assert pieces.where("g_id = 1").agg(F.max(F.size("g_edges"))).first()[0] < 100
