@@ -1,12 +1,14 @@
 """Space-filling curve keys as column expressions (Z-order and Hilbert).
 
-Both are built from Spark's bit functions, so the keys are computed in the
-JVM.  The Hilbert key folds over the bit positions with ``aggregate``; a
-chain of nested ``when`` expressions would grow exponentially with the bits.
+The Z-order key is built from Spark's bit functions.  A Hilbert key depends on
+all higher bits at every step, which Spark could only fold over row by row, so
+it is computed for whole batches of rows at once.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,21 +44,16 @@ def hilbert_key(gx: Column, gy: Column, order: int) -> Column:
     if order < 1 or order > 31:
         raise ValueError("order must be within 1..31")
     side = (1 << order) - 1
-    init = F.struct(gx.cast("long").alias("x"), gy.cast("long").alias("y"),
-                    F.lit(0).cast("long").alias("d"))
-
-    def step(acc: Column, i: Column) -> Column:
-        s = F.pow(F.lit(2.0), i).cast("long")
-        rx = F.when(acc["x"].bitwiseAND(s) > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
-        ry = F.when(acc["y"].bitwiseAND(s) > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
-        d = acc["d"] + s * s * (rx * 3).bitwiseXOR(ry)
-        flip = (ry == 0) & (rx == 1)
-        x1 = F.when(flip, F.lit(side) - acc["x"]).otherwise(acc["x"])
-        y1 = F.when(flip, F.lit(side) - acc["y"]).otherwise(acc["y"])
-        swap = ry == 0
-        return F.struct(F.when(swap, y1).otherwise(x1).alias("x"),
-                        F.when(swap, x1).otherwise(y1).alias("y"),
-                        d.alias("d"))
-
-    return F.aggregate(F.sequence(F.lit(order - 1), F.lit(0), F.lit(-1)), init, step,
-                       lambda acc: acc["d"])
+
+    def keys(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        missing = xs.is_null().to_numpy(zero_copy_only=False) | ys.is_null().to_numpy(zero_copy_only=False)
+        x, y = (v.fill_null(0).to_numpy(zero_copy_only=False) for v in (xs, ys))
+        d = np.zeros(len(x), dtype=np.int64)
+        for i in range(order - 1, -1, -1):
+            rx, ry = (x >> i) & 1, (y >> i) & 1
+            d += ((3 * rx) ^ ry) << (2 * i)
+            turn = side * (rx & (1 - ry))       # mirrors both coordinates
+            x, y = np.where(ry == 0, y ^ turn, x), np.where(ry == 0, x ^ turn, y)
+        return pa.array(d, mask=missing)
+
+    return F.arrow_udf(keys, "long")(gx.cast("long"), gy.cast("long"))

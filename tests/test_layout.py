@@ -88,6 +88,22 @@ def test_hilbert_visits_neighbours_in_turn(spark):
         assert abs(a["x"] - b["x"]) + abs(a["y"] - b["y"]) == 1
 
 
+def test_hilbert_keys_of_large_ranks_are_computed_in_batches(spark):
+    def key(x, y, order):
+        d, side = 0, (1 << order) - 1
+        for i in reversed(range(order)):
+            rx, ry = x >> i & 1, y >> i & 1
+            d += (3 * rx ^ ry) << 2 * i
+            if ry == 0:
+                x, y = (side - y, side - x) if rx else (y, x)
+        return d
+
+    places = [(0, 0), (123_456_789, 98_765_432), (2**31 - 1, 0), (2**31 - 1, 2**31 - 1), (5, None)]
+    df = spark.createDataFrame(places, "x long, y long").withColumn("h", hilbert_key(F.col("x"), F.col("y"), 31))
+    assert [r["h"] for r in df.collect()] == [None if y is None else key(x, y, 31) for x, y in places]
+    assert "ArrowEvalPython" in df._jdf.queryExecution().toString()    # not folded over row by row
+
+
 def test_hilbert_runs_are_equal(spark):
     rows, boxes = L.hilbert_runs(_pts(spark), 10)
     sizes = [r["n"] for r in boxes.collect()]
