@@ -61,3 +61,10 @@ def test_searches_filter_before_removing_copies(spark, root, job):
     plan = _plan(job(spark, root))
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "GreaterThanOrEqual(x," in pushed and "LessThanOrEqual(y," in pushed
+
+
+def test_feed_match_keeps_the_nearest_before_it_shuffles(spark, root):
+    """Of all points near an uploaded position each task passes on its nearest one only."""
+    from tessera.plans import nearest
+    plan = _plan(nearest.upload_feed_match(spark, root))
+    assert "MapInArrow" in plan
