@@ -17,6 +17,7 @@ from tessera.operators.grid import SPAN, Cover, grid_join, point_cells, prefix,
 from tessera.operators.rings import box_edges, point_edges, spread, with_shape_gap
 from tessera.plans.common import (AREAS_SQL, BEACONS_SQL, POINTS_FULL_SQL, POINTS_SQL,
                                   PROBES_SQL, ZONES_SQL, with_sql)
+from tessera.session import materialize
 from tessera.sources import tables as T
 
 INFINITE = float("inf")
@@ -97,7 +98,7 @@ WHERE {_PP} <= 0.05"""
 
 def distance_self_join(spark: SparkSession, root: str, d: float = 0.004) -> DataFrame:
     """Ordered pairs of points within ``d``, self pairs and both orders included."""
-    pts = T.points(spark, root)
+    pts = materialize(T.points(spark, root))
     pairs = J.point_distance_join(prefix(pts, "a_"), prefix(pts, "b_"), d,
                                   left_xy=("a_x", "a_y"), right_xy=("b_x", "b_y"),
                                   right_key=["b_point_id"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.operators import grid
 from tessera.operators import joins as J
 from tessera.operators.grid import SPAN, Cover, all_of, grid_join, point_cells, prefix, split_crowds
 
@@ -57,6 +58,24 @@ def test_a_crowd_on_both_sides_is_split_by_its_pairs(spark):
     assert left.count() < 600 * 12 and right.count() < 900 * 12
 
 
+def test_crowds_are_sought_among_a_bounded_number_of_buckets(spark, monkeypatch):
+    # made-up rows: 5,000 cells with one row on each side, and one crowded cell
+    written = []
+    monkeypatch.setattr(grid, "materialize", lambda df: written.append(df.collect()) or df)
+    monkeypatch.setattr(grid, "BUCKETS", 16, raising=False)
+    a = spark.range(5000).select(F.col("id").alias("a_id"), F.col("id").alias("a_cell"))
+    b = spark.range(5000).select(F.col("id").alias("b_id"), F.col("id").alias("b_cell"))
+    tallied = []
+    group_by = type(a).groupBy
+    monkeypatch.setattr(type(a), "groupBy", lambda df, *keys: tallied.append(df.select(*keys).distinct().count()) or group_by(df, *keys))
+    assert split_crowds(a, b, ["a_cell"], ["b_cell"], 10**6) == (a, b, [])
+    assert tallied == [16] and written == [[]]
+    crowd = spark.range(2000).select(F.col("id").alias("b_id"), F.lit(7).cast("long").alias("b_cell"))
+    split_crowds(a.unionByName(crowd.toDF("a_id", "a_cell")), b.unionByName(crowd), ["a_cell"], ["b_cell"], 10**6)
+    assert len(written[-2]) == 1 and [r["_h0"] for r in written[-1]] == [7]
+    assert tallied[1] == 16 and tallied[2] < 1000
+
+
 def _boxes(spark, n, seed):
     rnd = random.Random(seed)
     rows = []
