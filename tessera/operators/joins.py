@@ -14,6 +14,9 @@ points.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -252,22 +255,21 @@ def vector_distance_join(left: DataFrame, right: DataFrame, d: float, *, left_co
         axes = widest_axes(right, right_coords, dims, min(grid_axes, dims))
     margin = d * (1 + 1e-9) + 1e-12
     size = max(2 * margin, MIN_CELL)
-    lv, rv = F.col(left_coords), F.col(right_coords)
-    lc = left
+    # plain numbers are compared much faster than positions of an array
+    lc = left.select("*", *[F.get(left_coords, i).alias(f"_lv{i}") for i in range(dims)])
+    rc = right.select("*", *[F.get(right_coords, i).alias(f"_rv{i}") for i in range(dims)])
+    gaps = [F.col(f"_lv{i}") - F.col(f"_rv{i}") for i in range(dims)]
     for j, i in enumerate(axes):
-        lo = F.floor((F.get(lv, i) - F.lit(margin)) / F.lit(size))
-        hi = F.floor((F.get(lv, i) + F.lit(margin)) / F.lit(size))
+        lo, hi = [F.floor((F.col(f"_lv{i}") + F.lit(m)) / F.lit(size)) for m in (-margin, margin)]
         lc = lc.withColumn(f"_lc{j}", F.explode(F.sequence(lo, hi)))
-    rc = right
-    for j, i in enumerate(axes):
-        rc = rc.withColumn(f"_rc{j}", F.floor(F.get(rv, i) / F.lit(size)))
+        rc = rc.withColumn(f"_rc{j}", F.floor(F.col(f"_rv{i}") / F.lit(size)))
     left_cell, right_cell = [f"_lc{j}" for j in range(len(axes))], [f"_rc{j}" for j in range(len(axes))]
     lc, rc, shares = split_crowds(lc, rc, left_cell, right_cell, max_pairs, right_key)
     same_cell = [F.col(a) == F.col(b) for a, b in zip(left_cell, right_cell, strict=True)]
 
-    dist = G.vector_dist(lv, rv, dims)
-    cond = dist <= F.lit(float(d))
-    if extra is not None:
-        cond = cond & extra
-    joined = lc.join(rc, all_of([*same_cell, *shares, cond]), "inner")
-    return joined.drop(*left_cell, *right_cell, *SHARES).withColumn(dist_name, dist)
+    # most candidates differ too much on a single axis
+    near = [F.abs(gaps[i]) <= F.lit(margin) for i in sorted(range(dims), key=lambda i: i in axes)]
+    dist = F.sqrt(reduce(add, [g * g for g in gaps]))
+    exact = [*([] if extra is None else [extra]), dist <= F.lit(float(d))]
+    joined = lc.join(rc, all_of([*same_cell, *shares, *near, *exact]), "inner").withColumn(dist_name, dist)
+    return joined.drop(*left_cell, *right_cell, *SHARES, *[f"_{side}v{i}" for side in "lr" for i in range(dims)])

@@ -151,6 +151,18 @@ def test_vector_grid_join_equals_cross_join(spark, max_pairs):
     assert J.widest_axes(b, "b_c", 5, 2) == [0, 4]
 
 
+def test_vectors_are_told_apart_by_single_axes_first(spark):
+    # made-up vectors: the distance is the last thing that a pair of one cell is asked for
+    v = spark.createDataFrame([(1, [0.1, 0.2, 0.3]), (2, [0.1, 0.2, 0.8])], "id long, c array<double>")
+    pairs = J.vector_distance_join(prefix(v, "a_"), prefix(v, "b_"), 0.5, left_coords="a_c", right_coords="b_c", dims=3,
+                                   right_key=["b_id"], axes=[0, 1])
+    assert sorted((r["a_id"], r["b_id"]) for r in pairs.collect()) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    assert pairs.columns == ["a_id", "a_c", "b_id", "b_c", "dist"]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    joined = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert 0 < joined.find("abs(") < joined.find("SQRT(") and "[2]" not in joined
+
+
 def test_boxes_of_any_size_meet_once(spark):
     """Made-up boxes from single points to a million times the usual size, and some without end."""
     inf, dice = float("inf"), random.Random(8)
